@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Filled in per query module; tests compare each query with its SQL.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
