@@ -84,3 +84,43 @@ def ledger_orphan_markers(ledger: DataFrame, landing_files: DataFrame) -> DataFr
               "load_without_earlier")
     )
     return j.select("task_name", "stage", "path", issue.alias("issue")).filter(F.col("issue").isNotNull())
+
+
+# Reference SQL (DuckDB) for the ledger jobs.
+RESTART_PENDING_FILES_SQL = """
+WITH files AS (
+  SELECT path, modified_at FROM landing_files
+  WHERE ends_with(regexp_extract(path, '([^/]*)$', 1), '.csv')
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+    AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+    AND size_bytes > 0)
+SELECT path AS source_file,
+       CASE WHEN EXISTS (SELECT 1 FROM task_ledger WHERE task_name = 'TransformData_' || path) THEN 'TransformData'
+            WHEN EXISTS (SELECT 1 FROM task_ledger WHERE task_name = 'ExtractData_' || path) THEN 'ExtractData'
+       END AS last_stage,
+       modified_at
+FROM files
+WHERE NOT EXISTS (SELECT 1 FROM task_ledger WHERE task_name = 'LoadData_' || path)
+"""
+
+LEDGER_ORPHAN_MARKERS_SQL = """
+WITH m AS (
+  SELECT task_name,
+         CASE WHEN strpos(task_name, '_') > 0 THEN substr(task_name, 1, strpos(task_name, '_') - 1)
+              ELSE task_name END AS stage,
+         CASE WHEN strpos(task_name, '_') > 0 THEN substr(task_name, strpos(task_name, '_') + 1) END AS path
+  FROM task_ledger),
+  c AS (
+  SELECT m.*,
+         EXISTS (SELECT 1 FROM landing_files f WHERE f.path = m.path) AS listed,
+         EXISTS (SELECT 1 FROM m e WHERE e.path = m.path AND e.stage = 'ExtractData') AS has_e,
+         EXISTS (SELECT 1 FROM m t WHERE t.path = m.path AND t.stage = 'TransformData') AS has_t
+  FROM m)
+SELECT task_name, stage, path,
+       CASE WHEN NOT listed THEN 'orphan'
+            WHEN stage NOT IN ('ExtractData', 'TransformData', 'LoadData') THEN 'unknown_stage'
+            ELSE 'load_without_earlier' END AS issue
+FROM c
+WHERE NOT listed OR stage NOT IN ('ExtractData', 'TransformData', 'LoadData')
+   OR (stage = 'LoadData' AND NOT (has_e AND has_t))
+"""

@@ -143,3 +143,17 @@ def landing_volume_by_day(landing_files: DataFrame, lines: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("bigint").alias("bytes"),
         F.count_if("csv").alias("csv_files"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("lines"),
     )
+
+
+# Reference SQL (DuckDB): landing volume per sender and day.
+LANDING_VOLUME_BY_DAY_SQL = """
+WITH n AS (SELECT source_file, COUNT(*) AS n FROM landed_lines GROUP BY source_file)
+SELECT f.feed, CAST(f.modified_at AS DATE) AS day, COUNT(*) AS files, SUM(f.size_bytes) AS bytes,
+       COUNT(*) FILTER (WHERE ends_with(regexp_extract(f.path, '([^/]*)$', 1), '.csv')
+                        AND NOT starts_with(regexp_extract(f.path, '([^/]*)$', 1), '_')
+                        AND NOT starts_with(regexp_extract(f.path, '([^/]*)$', 1), '.')
+                        AND f.size_bytes > 0) AS csv_files,
+       coalesce(SUM(n.n), 0) AS lines
+FROM landing_files f LEFT JOIN n ON n.source_file = f.path
+GROUP BY 1, 2
+"""

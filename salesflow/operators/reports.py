@@ -331,3 +331,112 @@ def insight_digest(bundle: DataFrame) -> DataFrame:
     summary = F.when(F.col("section") == 5, monthly).otherwise(
         F.concat(F.col("title"), F.lit(": "), F.col("ranked"), F.lit(".")))
     return agg.select(F.col("section").cast("int"), "title", summary.alias("summary"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# stored-table reports return; tests compare each report with it.
+_MONTH_SQL = (
+    "CASE WHEN regexp_full_match(order_date, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?') "
+    "AND try_strptime(substr(order_date, 1, 10), '%Y-%m-%d') IS NOT NULL "
+    "THEN substr(order_date, 1, 7) END"
+)
+
+_TOP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY {m} DESC NULLS LAST, {k} ASC NULLS FIRST) AS INTEGER) AS rank,
+       {k}, {m}
+FROM (SELECT {k}, CAST(SUM({v}) AS DOUBLE) AS {m} FROM stored_orders GROUP BY {k})
+QUALIFY rank <= 5
+"""
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = _TOP_SQL.format(k="customer_id", m="total_revenue", v="price * quantity")
+TOP_PRODUCTS_BY_QUANTITY_SQL = _TOP_SQL.format(k="product_id", m="total_quantity_sold", v="quantity")
+TOP_PRODUCTS_BY_REVENUE_SQL = _TOP_SQL.format(k="product_id", m="total_revenue", v="price * quantity")
+TOP_CUSTOMERS_BY_QUANTITY_SQL = _TOP_SQL.format(k="customer_id", m="total_quantity_purchased", v="quantity")
+
+ORDER_LINE_REVENUE_SQL = "SELECT order_id, price * quantity AS revenue FROM stored_orders"
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT {_MONTH_SQL} AS month, SUM(price * quantity) AS total_revenue FROM stored_orders GROUP BY 1
+"""
+
+MONTHLY_REVENUE_FILLED_SQL = f"""
+WITH m AS ({MONTHLY_REVENUE_SQL}),
+     b AS (SELECT min(month) AS lo, max(month) AS hi FROM m WHERE month IS NOT NULL),
+     cal AS (SELECT strftime(unnest(generate_series(CAST(lo || '-01' AS DATE), CAST(hi || '-01' AS DATE),
+                                                    INTERVAL 1 MONTH)), '%Y-%m') AS month FROM b)
+SELECT cal.month, coalesce(m.total_revenue, 0.0) AS total_revenue
+FROM cal LEFT JOIN m ON m.month = cal.month
+"""
+
+MONTHLY_REVENUE_RUNNING_TOTAL_SQL = f"""
+SELECT month, total_revenue,
+       SUM(total_revenue) OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM ({MONTHLY_REVENUE_FILLED_SQL})
+"""
+
+MONTH_OVER_MONTH_REVENUE_CHANGE_SQL = f"""
+SELECT month, total_revenue, previous, total_revenue - previous AS change,
+       CASE WHEN previous <> 0 THEN (total_revenue - previous) / previous END AS ratio
+FROM (SELECT month, total_revenue, lag(total_revenue) OVER (ORDER BY month) AS previous
+      FROM ({MONTHLY_REVENUE_FILLED_SQL}))
+"""
+
+CUSTOMER_MONTHLY_REVENUE_SQL = f"""
+SELECT customer_id, {_MONTH_SQL} AS month, SUM(price * quantity) AS revenue, SUM(quantity) AS quantity,
+       COUNT(*) AS orders
+FROM stored_orders GROUP BY 1, 2
+"""
+
+PRODUCT_MONTHLY_QUANTITY_SQL = f"""
+SELECT product_id, {_MONTH_SQL} AS month, SUM(quantity) AS quantity, SUM(price * quantity) AS revenue,
+       COUNT(DISTINCT customer_id) AS customers
+FROM stored_orders GROUP BY 1, 2
+"""
+
+TOP_CUSTOMERS_PER_MONTH_SQL = f"""
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY revenue DESC NULLS LAST,
+                                       customer_id ASC NULLS FIRST) AS INTEGER) AS rank,
+       customer_id, revenue
+FROM ({CUSTOMER_MONTHLY_REVENUE_SQL}) WHERE month IS NOT NULL
+QUALIFY rank <= 5
+"""
+
+NONPOSITIVE_AMOUNT_ORDERS_SQL = """
+SELECT order_id, customer_id, product_id, quantity, price,
+       CASE WHEN quantity IS NULL THEN 'missing_quantity' WHEN price IS NULL THEN 'missing_price'
+            WHEN quantity < 0 THEN 'negative_quantity' WHEN price < 0 THEN 'negative_price'
+            WHEN quantity = 0 THEN 'zero_quantity' ELSE 'zero_price' END AS issue
+FROM stored_orders
+WHERE quantity IS NULL OR price IS NULL OR quantity <= 0 OR price <= 0
+"""
+
+TYPED_DATE_SQL = (
+    "CASE WHEN regexp_full_match(order_date, "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?)?') "
+    "THEN try_cast(order_date AS TIMESTAMP) END"
+)
+
+CUSTOMER_FIRST_LAST_ORDER_SQL = f"""
+SELECT customer_id, min({TYPED_DATE_SQL}) AS first_order, max({TYPED_DATE_SQL}) AS last_order,
+       COUNT(*) AS orders, SUM(price * quantity) AS revenue
+FROM stored_orders GROUP BY customer_id
+"""
+
+PRODUCT_CUSTOMER_REACH_SQL = """
+SELECT product_id, COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS orders,
+       COUNT(DISTINCT customer_id) / (SELECT NULLIF(COUNT(DISTINCT customer_id), 0) FROM stored_orders) AS reach
+FROM stored_orders WHERE product_id IS NOT NULL GROUP BY product_id
+"""
+
+CUSTOMER_REVENUE_SHARE_SQL = """
+WITH t AS (SELECT customer_id, SUM(price * quantity) AS total_revenue FROM stored_orders GROUP BY customer_id),
+     g AS (SELECT SUM(total_revenue) AS grand FROM t),
+     s AS (SELECT customer_id, total_revenue,
+                  CASE WHEN grand <> 0 THEN total_revenue / grand END AS share FROM t, g)
+SELECT customer_id, total_revenue, share,
+       CASE WHEN share IS NOT NULL THEN
+         SUM(share) OVER (ORDER BY total_revenue DESC NULLS LAST, customer_id ASC NULLS FIRST
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS cumulative_share
+FROM s
+"""

@@ -37,3 +37,13 @@ def delivery_order(source_file: Column | str = "source_file", line_no: Column |
     """
     return F.struct(basename(col(source_file)).alias("name"), col(source_file).alias("path"),
                     col(line_no).alias("line_no"))
+
+
+# Reference SQL (DuckDB): the CSV deliveries among the landing objects.
+DISCOVER_LANDING_FILES_SQL = """
+SELECT path, feed, size_bytes, modified_at FROM landing_files
+WHERE regexp_extract(path, '([^/]*)$', 1) LIKE '%.csv'
+  AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '_')
+  AND NOT starts_with(regexp_extract(path, '([^/]*)$', 1), '.')
+  AND size_bytes > 0
+"""

@@ -36,3 +36,14 @@ def typed_order_table(stored: DataFrame) -> DataFrame:
         F.col("price").try_cast(AMOUNT_TYPE).alias("price"),
         stored_order_date("order_date").alias("order_date"),
     )
+
+
+# Reference SQL (DuckDB) for the typed read of the stored table.
+TYPED_ORDER_TABLE_SQL = """
+SELECT order_id, customer_id, product_id,
+       TRY_CAST(quantity AS DECIMAL(18,4)) AS quantity, TRY_CAST(price AS DECIMAL(18,4)) AS price,
+       CASE WHEN regexp_full_match(order_date,
+                 '[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?)?')
+            THEN try_cast(order_date AS TIMESTAMP) END AS order_date
+FROM stored_orders
+"""

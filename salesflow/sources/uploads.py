@@ -82,3 +82,16 @@ def overwritten_uploads(uploads: DataFrame) -> DataFrame:
             ((F.col("digest") == F.col("w_digest")) & (F.col("n") == F.col("w_n"))).alias("same_body"),
         )
     )
+
+
+# Reference SQL (DuckDB): uploads replaced by a later same-day upload.
+OVERWRITTEN_UPLOADS_SQL = """
+WITH u AS (
+  SELECT DISTINCT upload_id, received_at, body,
+         coalesce(feed, 'unassigned') || '/sales_data_' || strftime(received_at, '%Y-%m-%d') || '.csv' AS source_file
+  FROM upload_bodies),
+  r AS (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY received_at DESC, upload_id DESC) AS rn FROM u)
+SELECT a.upload_id, a.source_file, a.received_at, w.upload_id AS replaced_by, a.body = w.body AS same_body
+FROM r a JOIN r w ON a.source_file = w.source_file AND w.rn = 1
+WHERE a.rn > 1
+"""

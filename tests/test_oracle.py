@@ -1,0 +1,16 @@
+import os
+
+import pytest
+from oracle_compare import compare, duck
+
+from salesflow.oracle import ORACLE_SQL
+from salesflow.plans import jobs
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_query_matches_reference_sql(spark, data_dir, name, folder):
+    path = os.path.join(data_dir, folder)
+    df = getattr(jobs, name)(spark, path)
+    ok, why = compare(df, duck(path), ORACLE_SQL[name])
+    assert ok, f"{name} on {folder}: {why}"
