@@ -33,16 +33,18 @@ def amount_value(text: Column | str) -> Column:
     times.
     """
     text = col(text)
-    exponent = F.regexp_extract(text, r"[eE][+-]?0*([0-9]*)$", 1)
-    exp_sign = F.regexp_extract(text, r"[eE]([+-]?)[0-9]+$", 1)
-    mantissa_zero = ~F.regexp_replace(text, r"[eE].*$", "").rlike("[1-9]")
-    huge_exp = F.length(exponent) > 3
+    lower = F.lower(text)
+    has_exp = F.instr(lower, "e") > 0
+    exponent = F.substring_index(lower, "e", -1).try_cast("int")
     # An exponent of 1000 or more would make the decimal cast build a huge
     # number; its value is known without it.
+    huge = has_exp & (exponent.isNull() | (F.abs(exponent) >= 1000))
+    mantissa_zero = ~F.substring_index(lower, "e", 1).rlike("[1-9]")
     return (
         F.when(~text.rlike(_NUMBER), F.lit(None).cast("decimal(38,4)"))
-        .when(huge_exp & (mantissa_zero | (exp_sign == "-")), F.lit(0).cast("decimal(38,4)"))
-        .when(huge_exp, F.lit(None).cast("decimal(38,4)"))
+        .when(huge & (mantissa_zero | F.substring_index(lower, "e", -1).startswith("-")),
+              F.lit(0).cast("decimal(38,4)"))
+        .when(huge, F.lit(None).cast("decimal(38,4)"))
         .otherwise(text.try_cast("decimal(38,4)"))
     )
 

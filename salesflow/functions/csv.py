@@ -47,6 +47,25 @@ def split_fields(value: Column | str, delimiter: Column | str,
     return out
 
 
+def pattern_for(delimiter: Column | str, candidates: list[str] = DELIMITERS) -> Column:
+    """The field pattern of each row's delimiter, as a string column."""
+    delimiter = col(delimiter)
+    out = None
+    for d in candidates:
+        p = F.lit(field_pattern(d))
+        out = F.when(delimiter == d, p) if out is None else out.when(delimiter == d, p)
+    return out
+
+
+def split_with_pattern(value: Column | str, delimiter: Column | str, pattern: Column | str) -> Column:
+    """Split like ``split_fields``, with the pattern taken from a column.
+
+    One regex call per line; the pattern is compiled again only when it
+    changes from one row to the next, which happens once per file.
+    """
+    return F.regexp_extract_all(F.concat(col(delimiter), col(value)), col(pattern), 1)
+
+
 def unquote(field: Column) -> Column:
     """Drop enclosing double quotes and turn a doubled quote into one."""
     enclosed = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)

@@ -68,62 +68,60 @@ def make_timestamp(y: Column, m: Column, d: Column, hh: Column | None = None,
     )
 
 
+_OFFSET = r"(?:Z|[+-][0-9]{2}:[0-9]{2})$"
+
+
+def _parts(text: Column, pattern: str) -> Column:
+    return F.split(text, pattern)
+
+
 def _iso(text: Column) -> Column:
-    def g(i):
-        return _group(text, ISO, i)
+    """ISO date or date-time; an offset is applied to reach UTC, then dropped.
 
-    ss = g(6)
-    ts = F.when(
-        text.rlike(ISO) & (F.coalesce(_int(ss), F.lit(0)) < 60),
-        make_timestamp(_int(g(1)), _int(g(2)), _int(g(3)),
-                       F.coalesce(_int(g(4)), F.lit(0)), F.coalesce(_int(g(5)), F.lit(0)),
-                       _seconds(ss, g(7))),
-    )
-    offset = g(8)
-    minutes = (
-        F.when(offset.isin("", "Z"), F.lit(0))
-        .otherwise(
-            F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-            * (offset.substr(2, 2).cast("int") * 60 + offset.substr(5, 2).cast("int"))
-        )
-    )
-    return F.timestamp_add("MINUTE", -minutes, ts)
+    The shape is checked with one regular expression; the value itself is
+    read by Spark's timestamp cast, which rejects impossible dates and times.
+    """
+    n = F.length(text)
+    zulu = text.endswith("Z")
+    offset = ~zulu & text.rlike(_OFFSET)
+    core = F.when(zulu, text.substr(F.lit(1), n - 1)).when(offset, text.substr(F.lit(1), n - 6)).otherwise(text)
+    fraction = F.substring_index(core, ".", -1)
+    # Fraction digits beyond microseconds are cut, not rounded.
+    trimmed = F.when(core.contains(".") & (F.length(fraction) > 6),
+                     core.substr(F.lit(1), F.length(core) - F.length(fraction) + 6)).otherwise(core)
+    ts = F.when(text.rlike(ISO), trimmed.try_cast("timestamp_ntz"))
+    sign = F.when(F.substring(text, -6, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    minutes = F.when(offset, sign * (F.substring(text, -5, 2).cast("int") * 60 + F.substring(text, -2, 2).cast("int")))
+    return F.when(offset, F.timestamp_add("MINUTE", -minutes, ts)).otherwise(ts)
+
+
+def _slash_date(text: Column, pattern: str, y: int, m: int, d: int) -> Column:
+    p = _parts(text, "/")
+    return F.when(text.rlike(pattern),
+                  make_timestamp(p[y].cast("int"), p[m].cast("int"), p[d].cast("int")))
 
 
 def _ymd_slash(text: Column) -> Column:
-    def g(i):
-        return _int(_group(text, YMD_SLASH, i))
-
-    return F.when(text.rlike(YMD_SLASH), make_timestamp(g(1), g(2), g(3)))
+    return _slash_date(text, YMD_SLASH, 0, 1, 2)
 
 
 def _mdy_slash(text: Column) -> Column:
-    def g(i):
-        return _int(_group(text, AB_SLASH, i))
-
-    return F.when(text.rlike(AB_SLASH), make_timestamp(g(3), g(1), g(2)))
+    return _slash_date(text, AB_SLASH, 2, 0, 1)
 
 
 def _dmy_slash(text: Column) -> Column:
-    def g(i):
-        return _int(_group(text, AB_SLASH, i))
-
-    return F.when(text.rlike(AB_SLASH), make_timestamp(g(3), g(2), g(1)))
+    return _slash_date(text, AB_SLASH, 2, 1, 0)
 
 
 def _compact(text: Column) -> Column:
-    def g(i):
-        return _int(_group(text, COMPACT, i))
-
-    return F.when(text.rlike(COMPACT), make_timestamp(g(1), g(2), g(3)))
+    return F.when(text.rlike(COMPACT), make_timestamp(
+        text.substr(1, 4).cast("int"), text.substr(5, 2).cast("int"), text.substr(7, 2).cast("int")))
 
 
 def _month_name(text: Column) -> Column:
-    def g(i):
-        return _group(text, MONTH_NAME, i)
-
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(g(1))).cast("int")
-    return F.when(text.rlike(MONTH_NAME), make_timestamp(_int(g(3)), month, _int(g(2))))
+    p = _parts(text, "[ ,]+")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(p[0])).cast("int")
+    return F.when(text.rlike(MONTH_NAME), make_timestamp(p[2].cast("int"), month, p[1].cast("int")))
 
 
 def date_forms(text: Column | str) -> Column:

@@ -53,20 +53,18 @@ def cleaned_lines(parsed: DataFrame, as_of: dt.datetime | str) -> DataFrame:
         amount_ok("_raw_price", "_pv").alias("_pok"),
         date_ok("_raw_order_date", "_dp").alias("_dok"),
     )
-    outputs = with_computed(
-        s3.select(*extra, *ID_COLUMNS, "_qv", "_pv", "_dp", "_qok", "_pok", "_dok"),
-        quantity=final_amount("_qok", "_qv"),
-        price=final_amount("_pok", "_pv"),
-        order_date=final_date("_dok", "_dp", as_of),
-        quantity_defaulted=~F.col("_qok"),
-        price_defaulted=~F.col("_pok"),
-        amount_defaulted=~(F.col("_qok") & F.col("_pok")),
-        date_defaulted=~F.col("_dok"),
-        has_keys=F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
-        & F.col("product_id").isNotNull(),
+    return s3.select(
+        *extra, *ID_COLUMNS,
+        final_amount("_qok", "_qv").alias("quantity"),
+        final_amount("_pok", "_pv").alias("price"),
+        final_date("_dok", "_dp", as_of).alias("order_date"),
+        (~F.col("_qok")).alias("quantity_defaulted"),
+        (~F.col("_pok")).alias("price_defaulted"),
+        (~(F.col("_qok") & F.col("_pok"))).alias("amount_defaulted"),
+        (~F.col("_dok")).alias("date_defaulted"),
+        (F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()
+         & F.col("product_id").isNotNull()).alias("has_keys"),
     )
-    return outputs.select(*extra, *ID_COLUMNS, "quantity", "price", "order_date", "quantity_defaulted",
-                          "price_defaulted", "amount_defaulted", "date_defaulted", "has_keys")
 
 
 def clean_order_ids(parsed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.csv import DELIMITERS, split_fields, unquote
+from salesflow.functions.csv import DELIMITERS, pattern_for, split_fields, unquote
 from salesflow.functions.text import drop_trailing_cr, strip_ws
 from salesflow.sources.landing import eligible_csv
 
@@ -25,7 +25,8 @@ def header_text(value: str = "value"):
 def file_dialects(lines: DataFrame, candidates: list[str] = DELIMITERS) -> DataFrame:
     """Dialect of every eligible file that has a line 1, with working columns.
 
-    Columns: feed, source_file, delimiter, raw_header (fields as split, before
+    Columns: feed, source_file, delimiter, field_regex (the pattern that splits
+    its lines), raw_header (fields as split, before
     trimming), header (trimmed, lower-cased), width, and ``pos_<column>``,
     the 1-based first header position of each required column (0 if absent).
     """
@@ -43,7 +44,7 @@ def file_dialects(lines: DataFrame, candidates: list[str] = DELIMITERS) -> DataF
         "raw_header", F.when(F.size("_split") == 0, F.array(F.lit(""))).otherwise(F.col("_split"))
     )
     out = raw.select(
-        "feed", "source_file", "delimiter", "raw_header",
+        "feed", "source_file", "delimiter", pattern_for("delimiter", candidates).alias("field_regex"), "raw_header",
         F.transform("raw_header", lambda x: F.lower(strip_ws(x))).alias("header"),
     ).withColumn("width", F.size("header"))
     return out.select(

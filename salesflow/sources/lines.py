@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.csv import DELIMITERS, split_fields, unquote
+from salesflow.functions.csv import DELIMITERS, split_with_pattern, unquote
 from salesflow.functions.text import drop_trailing_cr, is_blank, with_computed
 from salesflow.plans.joins import broadcast_if_small
+from salesflow.plans.partitioning import spread_if_narrow
 from salesflow.sources.dialects import REQUIRED_COLUMNS, file_dialects
 from salesflow.sources.landing import eligible_csv
 
@@ -30,16 +31,17 @@ def split_lines(lines: DataFrame, dialects: DataFrame | None = None,
     """
     if dialects is None:
         dialects = file_dialects(lines, candidates)
-    side = dialects.select("source_file", "delimiter", "width", *[f"pos_{c}" for c in REQUIRED_COLUMNS])
+    side = dialects.select("source_file", "delimiter", "field_regex", "width",
+                           *[f"pos_{c}" for c in REQUIRED_COLUMNS])
     if broadcast:
         side = broadcast_if_small(side)
-    data = (
+    data = spread_if_narrow(
         lines.filter((F.col("line_no") > 1) & eligible_csv("source_file"))
-        .select("feed", "source_file", "line_no", drop_trailing_cr("value").alias("value"))
-    )
+        .select("feed", "source_file", "line_no", "value")
+    ).select("feed", "source_file", "line_no", drop_trailing_cr("value").alias("value"))
     joined = data.join(side, "source_file")
     with_fields = with_computed(
-        joined, blank=is_blank("value"), fields=split_fields("value", "delimiter", candidates)
+        joined, blank=is_blank("value"), fields=split_with_pattern("value", "delimiter", "field_regex")
     )
     raw = [
         F.when(F.col(f"pos_{c}") > 0, F.get("fields", F.col(f"pos_{c}") - 1)).alias(f"_f_{c}")

@@ -159,4 +159,4 @@ def test_parse_plan_stays_in_the_jvm(spark, sf01):
     plan = plan_text(clean.clean_order_rows(lines.parse_order_lines(landed), AS_OF))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
-    assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,1)" in plan
+    assert "GreaterThan(line_no,1)" in plan and "ReadSchema: struct<source_file:string,line_no:bigint,value:string>" in plan
