@@ -21,6 +21,7 @@ from salesflow.plans.store import VersionedTable
 from salesflow.session import new_run_dir
 from salesflow.sinks import files as sinks
 from salesflow.sources import dialects, landing, lines as line_source, stored, uploads
+from salesflow.streaming import jobs as streams
 from salesflow.tables import read_table
 
 # Run time used by the jobs for defaulted dates and completion markers.
@@ -335,3 +336,52 @@ def commit_order_snapshot(spark, folder):
 
 def insight_digest(spark, folder):
     return reports.insight_digest(reports.report_bundle(_stored(spark, folder)))
+
+
+# Streams ---------------------------------------------------------------------
+
+def _stream_dirs(spark, name):
+    root = new_run_dir(spark, name)
+    return os.path.join(root, "out"), os.path.join(root, "_checkpoint")
+
+
+def stream_reject_lines(spark, folder):
+    out, ck = _stream_dirs(spark, "stream_rejects")
+    return streams.stream_reject_lines(spark, streams.read_stream(spark, folder, "landed_lines"), out, ck)
+
+
+def stream_file_metrics(spark, folder):
+    out, ck = _stream_dirs(spark, "stream_metrics")
+    return streams.stream_file_metrics(spark, streams.read_stream(spark, folder, "landed_lines"), AS_OF, out, ck)
+
+
+def stream_landing_volume(spark, folder):
+    out, ck = _stream_dirs(spark, "stream_volume")
+    return streams.stream_landing_volume(spark, streams.read_stream(spark, folder, "landing_files"),
+                                         streams.read_stream(spark, folder, "landed_lines"), out, ck)
+
+
+def stream_land_uploads(spark, folder):
+    out, ck = _stream_dirs(spark, "stream_uploads")
+    return streams.stream_land_uploads(spark, streams.read_stream(spark, folder, "upload_bodies"), out, ck)
+
+
+def _stream_warehouse(spark, folder, name):
+    wh = ingest_plan.Warehouse(spark, new_run_dir(spark, name))
+    wh.create_tables(_stored(spark, folder))
+    return wh
+
+
+def ingest_landing_stream(spark, folder):
+    wh = _stream_warehouse(spark, folder, "stream_ingest")
+    return streams.ingest_landing_stream(spark, wh, streams.read_stream(spark, folder, "landed_lines"), AS_OF,
+                                         os.path.join(wh.root, "_checkpoint"))
+
+
+def stream_monthly_revenue(spark, folder):
+    wh = _stream_warehouse(spark, folder, "stream_monthly")
+    monthly = VersionedTable(spark, wh.folder("monthly_revenue"))
+    streams.start_monthly(monthly, wh.orders.read())
+    streams.ingest_landing_stream(spark, wh, streams.read_stream(spark, folder, "landed_lines"), AS_OF,
+                                  os.path.join(wh.root, "_checkpoint"), monthly)
+    return monthly.read().select("month", F.col("total_revenue").cast("double").alias("total_revenue"))
