@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.dates import file_date
 from salesflow.operators import approx, clean, history, ledger, merge, profiles, reports
 from salesflow.plans import ingest as ingest_plan
+from salesflow.plans.joins import broadcast_if_small
 from salesflow.plans.store import VersionedTable
 from salesflow.session import new_run_dir
 from salesflow.sinks import files as sinks
@@ -52,7 +53,7 @@ def _pending_rows(spark, folder):
     """Cleaned rows of the files the ledger still lists as pending."""
     pending = ledger.restart_pending_files(_t(spark, folder, "landing_files"), _t(spark, folder, "task_ledger"))
     lines = _t(spark, folder, "landed_lines").join(
-        pending.select("source_file"), "source_file", "left_semi")
+        broadcast_if_small(pending.select("source_file")), "source_file", "left_semi")
     return clean.clean_order_rows(line_source.parse_order_lines(lines), AS_OF)
 
 
