@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) per query, gathered from the query modules.
+"""SQL (DuckDB dialect) per query, gathered from the query modules.
 
 Each statement reads the input tables as views under their own names and
 states what the query returns; tests compare the Spark job with it.
@@ -7,7 +7,7 @@ states what the query returns; tests compare the Spark job with it.
 from salesflow.operators import ledger, profiles, reports
 from salesflow.sources import landing, stored, uploads
 
-ORACLE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "top_customers_by_revenue": reports.TOP_CUSTOMERS_BY_REVENUE_SQL,
     "top_products_by_quantity": reports.TOP_PRODUCTS_BY_QUANTITY_SQL,
     "top_products_by_revenue": reports.TOP_PRODUCTS_BY_REVENUE_SQL,
@@ -28,6 +28,7 @@ ORACLE_SQL: dict[str, str] = {
     "discover_landing_files": landing.DISCOVER_LANDING_FILES_SQL,
     "restart_pending_files": ledger.RESTART_PENDING_FILES_SQL,
     "ledger_orphan_markers": ledger.LEDGER_ORPHAN_MARKERS_SQL,
+    "pending_backlog_by_feed": ledger.PENDING_BACKLOG_BY_FEED_SQL,
     "overwritten_uploads": uploads.OVERWRITTEN_UPLOADS_SQL,
     "landing_volume_by_day": profiles.LANDING_VOLUME_BY_DAY_SQL,
 }

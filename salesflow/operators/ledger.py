@@ -50,6 +50,18 @@ def restart_pending_files(landing_files: DataFrame, ledger: DataFrame) -> DataFr
     )
 
 
+def pending_backlog_by_feed(landing_files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per sender: pending deliveries, their bytes, the oldest one, and how many resume a stage."""
+    pending = restart_pending_files(landing_files, ledger)
+    sizes = landing_files.select(F.col("path").alias("source_file"), "feed", "size_bytes")
+    return pending.join(sizes, "source_file").groupBy("feed").agg(
+        F.count(F.lit(1)).alias("pending_files"),
+        F.sum("size_bytes").cast("bigint").alias("pending_bytes"),
+        F.min("modified_at").alias("oldest_pending"),
+        F.count("last_stage").alias("resumed_files"),
+    )
+
+
 def marker_time(as_of: dt.datetime | str) -> str:
     """``as_of`` as ledger text: 'yyyy-MM-ddTHH:mm:ss.ffffff'."""
     t = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
@@ -86,7 +98,7 @@ def ledger_orphan_markers(ledger: DataFrame, landing_files: DataFrame) -> DataFr
     return j.select("task_name", "stage", "path", issue.alias("issue")).filter(F.col("issue").isNotNull())
 
 
-# Reference SQL (DuckDB) for the ledger jobs.
+# SQL (DuckDB dialect) for the ledger jobs.
 RESTART_PENDING_FILES_SQL = """
 WITH files AS (
   SELECT path, modified_at FROM landing_files
@@ -124,3 +136,11 @@ FROM c
 WHERE NOT listed OR stage NOT IN ('ExtractData', 'TransformData', 'LoadData')
    OR (stage = 'LoadData' AND NOT (has_e AND has_t))
 """
+
+PENDING_BACKLOG_BY_FEED_SQL = f"""
+WITH p AS ({RESTART_PENDING_FILES_SQL})
+SELECT f.feed, COUNT(*) AS pending_files, SUM(f.size_bytes) AS pending_bytes, MIN(p.modified_at) AS oldest_pending,
+       COUNT(p.last_stage) AS resumed_files
+FROM p JOIN landing_files f ON f.path = p.source_file
+GROUP BY f.feed
+"""

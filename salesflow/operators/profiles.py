@@ -145,7 +145,7 @@ def landing_volume_by_day(landing_files: DataFrame, lines: DataFrame) -> DataFra
     )
 
 
-# Reference SQL (DuckDB): landing volume per sender and day.
+# SQL (DuckDB dialect): landing volume per sender and day.
 LANDING_VOLUME_BY_DAY_SQL = """
 WITH n AS (SELECT source_file, COUNT(*) AS n FROM landed_lines GROUP BY source_file)
 SELECT f.feed, CAST(f.modified_at AS DATE) AS day, COUNT(*) AS files, SUM(f.size_bytes) AS bytes,

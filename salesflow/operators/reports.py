@@ -333,7 +333,7 @@ def insight_digest(bundle: DataFrame) -> DataFrame:
     return agg.select(F.col("section").cast("int"), "title", summary.alias("summary"))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# SQL (DuckDB dialect) stating what the
 # stored-table reports return; tests compare each report with it.
 _MONTH_SQL = (
     "CASE WHEN regexp_full_match(order_date, "

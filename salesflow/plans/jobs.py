@@ -130,6 +130,10 @@ def record_processed_files(spark, folder):
     return ledger.record_processed_files(_t(spark, folder, "task_ledger"), pending, AS_OF)
 
 
+def pending_backlog_by_feed(spark, folder):
+    return ledger.pending_backlog_by_feed(_t(spark, folder, "landing_files"), _t(spark, folder, "task_ledger"))
+
+
 def ledger_orphan_markers(spark, folder):
     return ledger.ledger_orphan_markers(_t(spark, folder, "task_ledger"), _t(spark, folder, "landing_files"))
 

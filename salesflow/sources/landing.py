@@ -39,7 +39,7 @@ def delivery_order(source_file: Column | str = "source_file", line_no: Column |
                     col(line_no).alias("line_no"))
 
 
-# Reference SQL (DuckDB): the CSV deliveries among the landing objects.
+# SQL (DuckDB dialect): the CSV deliveries among the landing objects.
 DISCOVER_LANDING_FILES_SQL = """
 SELECT path, feed, size_bytes, modified_at FROM landing_files
 WHERE regexp_extract(path, '([^/]*)$', 1) LIKE '%.csv'

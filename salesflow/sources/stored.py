@@ -38,7 +38,7 @@ def typed_order_table(stored: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the typed read of the stored table.
+# SQL (DuckDB dialect) for the typed read of the stored table.
 TYPED_ORDER_TABLE_SQL = """
 SELECT order_id, customer_id, product_id,
        TRY_CAST(quantity AS DECIMAL(18,4)) AS quantity, TRY_CAST(price AS DECIMAL(18,4)) AS price,

@@ -84,7 +84,7 @@ def overwritten_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): uploads replaced by a later same-day upload.
+# SQL (DuckDB dialect): uploads replaced by a later same-day upload.
 OVERWRITTEN_UPLOADS_SQL = """
 WITH u AS (
   SELECT DISTINCT upload_id, received_at, body,
