@@ -147,17 +147,13 @@ def final_date(ok: Column | str, parsed: Column | str, as_of: dt.datetime | str)
 
 
 def stored_order_date(c: Column | str) -> Column:
-    """Order date text of the stored table ('yyyy-MM-dd[ HH:mm:ss[.ffffff]]')."""
+    """Order date text of the stored table ('yyyy-MM-dd[ HH:mm:ss[.ffffff]]').
+
+    One shape check, then Spark's timestamp cast reads the value and rejects
+    impossible dates and times.
+    """
     text = col(c)
-    def g(i):
-        return _group(text, STORED, i)
-
-    return F.when(
-        text.rlike(STORED) & (F.coalesce(_int(g(6)), F.lit(0)) < 60),
-        make_timestamp(_int(g(1)), _int(g(2)), _int(g(3)),
-                       F.coalesce(_int(g(4)), F.lit(0)), F.coalesce(_int(g(5)), F.lit(0)),
-                       _seconds(g(6), g(7))),
-    )
+    return F.when(text.rlike(STORED), text.try_cast("timestamp_ntz"))
 
 
 def month_of_text(c: Column | str) -> Column:
@@ -166,10 +162,7 @@ def month_of_text(c: Column | str) -> Column:
     The date may stand alone or be followed by a space or 'T' and a time.
     """
     text = col(c)
-    def g(i):
-        return _int(_group(text, DATE_WITH_TIME, i))
-
-    valid = text.rlike(DATE_WITH_TIME) & make_timestamp(g(1), g(2), g(3)).isNotNull()
+    valid = text.rlike(DATE_WITH_TIME) & F.substring(text, 1, 10).try_cast("date").isNotNull()
     return F.when(valid, F.substring(text, 1, 7))
 
 

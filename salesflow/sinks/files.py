@@ -43,14 +43,17 @@ def write_order_csv(rows: DataFrame, path: str) -> str:
 
 
 def read_order_csv(spark, path: str) -> DataFrame:
-    """Read an export back into typed rows (header line dropped)."""
-    lines = spark.read.text(path).filter(F.col("value") != EXPORT_HEADER)
+    """Read an export back into typed rows (the header line dropped)."""
     schema = "order_id string, customer_id string, product_id string, quantity string, price string, order_date string"
-    parsed = lines.select(F.from_csv("value", schema, {"escape": '"'}).alias("r")).select("r.*")
-    return parsed.select(
+    parsed = spark.read.schema(schema).option("multiLine", True).option("escape", '"').csv(path)
+    names = EXPORT_HEADER.split(",")
+    is_header = F.lit(True)
+    for n in names:
+        is_header = is_header & (F.col(n) == n)
+    return parsed.filter(~is_header).select(
         "order_id", "customer_id", "product_id",
-        *[F.col(c).cast(f.dataType).alias(c) for c, f in
-          (("quantity", ORDERS["quantity"]), ("price", ORDERS["price"]))],
+        F.col("quantity").cast(ORDERS["quantity"].dataType).alias("quantity"),
+        F.col("price").cast(ORDERS["price"].dataType).alias("price"),
         F.col("order_date").cast("timestamp_ntz").alias("order_date"),
     )
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -133,3 +134,24 @@ def test_redelivered_files_brute_force(spark, data_dir):
             want |= {(m, first, len(files[m])) for m in members if m != first}
         got = {tuple(r) for r in jobs.redelivered_files(spark, folder).collect()}
         assert got == want
+
+
+
+def test_export_round_trip(spark, data_dir, scratch):
+    from salesflow.sinks import files as sinks
+
+    cols = ["order_id", "customer_id", "product_id", "quantity", "price", "order_date"]
+    for name in ["sf0.01", "odd"]:
+        folder = os.path.join(data_dir, name)
+        rows = jobs.clean_order_rows(spark, folder).select(*cols)
+        # Made-up odd ids holding the delimiter, quotes and a line break, to exercise quoting.
+        extra = spark.createDataFrame(
+            [('a,"b"', "c\nd", "p", Decimal("-1.5"), Decimal("0"), dt.datetime(2024, 1, 2, 3, 4, 5, 600))],
+            "order_id string, customer_id string, product_id string, quantity decimal(18,4), "
+            "price decimal(18,4), order_date timestamp_ntz")
+        rows = rows.unionByName(extra)
+        path = sinks.write_order_csv(rows, os.path.join(scratch, f"export-{name}"))
+        text = [r.value for r in spark.read.text(path).collect()]
+        assert text.count(sinks.EXPORT_HEADER) == 1
+        assert "-1.5000" in "".join(text) and "2024-01-02 03:04:05.000600" in "".join(text)
+        assert _rows(sinks.read_order_csv(spark, path), cols) == _rows(rows, cols)

@@ -160,3 +160,27 @@ def test_parse_plan_stays_in_the_jvm(spark, sf01):
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
     assert "GreaterThan(line_no,1)" in plan and "ReadSchema: struct<source_file:string,line_no:bigint,value:string>" in plan
+
+
+def test_stored_dates_and_months(spark):
+    from salesflow.functions.dates import month_of_text, stored_order_date
+
+    vals = ["2024-01-31 10:11:12", "2024-01-31 10:11:12.123456", "2024-01-31", "2024-02-30 00:00:00",
+            "2024-01-31 24:00:00", "2024-01-31 10:61:00", "2024-01-31T10:11:12", "2024-1-31", None,
+            "2024-01-31 10:11:12.1234567", " 2024-01-31"]
+    df = spark.createDataFrame([(v,) for v in vals], "order_date string")
+    got = [(r.d, r.m) for r in df.select(stored_order_date("order_date").alias("d"),
+                                         month_of_text("order_date").alias("m")).collect()]
+    assert got == [
+        (dt.datetime(2024, 1, 31, 10, 11, 12), "2024-01"),
+        (dt.datetime(2024, 1, 31, 10, 11, 12, 123456), "2024-01"),
+        (dt.datetime(2024, 1, 31), "2024-01"),
+        (None, None),
+        (None, "2024-01"),
+        (None, "2024-01"),
+        (None, "2024-01"),
+        (None, None),
+        (None, None),
+        (None, "2024-01"),
+        (None, None),
+    ]
