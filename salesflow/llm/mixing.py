@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from salesflow.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Documents in a key range, about.
-RANGE_ROWS = 20_000
+#: Key ranges of a small table; a larger one gets one more for each ``RANGE_ROWS`` documents.
+LEAST_RANGES, RANGE_ROWS = 64, 20_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -53,7 +53,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     sized = staged(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id").alias("key")), "sizes")
-    ranges = max(1, sized.count() // RANGE_ROWS)
+    ranges = LEAST_RANGES + sized.count() // RANGE_ROWS
     sized = sized.withColumn("range", F.pmod(F.shiftrightunsigned("key", 32), F.lit(1 << 31)) * ranges / (1 << 31))
     sized = sized.withColumn("range", F.floor("range"))
     sums = sized.groupBy("source", "range").agg(F.sum("size").alias("words"))
