@@ -1,6 +1,7 @@
 """Near-duplicate lines by a segment-partition edit join, with built-in functions only.
 
-Two lines are near copies if one edit (a character inserted, deleted or replaced) turns one into the other.
+Two lines of ten characters or more are near copies if one edit (a character inserted, deleted or replaced)
+turns one into the other.
 A line is cut into two segments, one more than the edits allowed, so one of them survives; the other is cut
 again, and half of it survives too. The index holds, for each line, the parts around each of the four
 quarters, with the line's length; lines probe it for their own length and the next shorter one. Lines that
@@ -16,6 +17,8 @@ from salesflow.llm.staging import staged
 
 EDITS = 1
 QUARTERS = 4
+#: Below so many characters one edit makes another line, so only equal lines count as copies.
+LEAST_LENGTH = 10
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -66,8 +69,8 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
 
 def near_lines(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """``at`` of each distinct line with a near copy at an earlier place."""
-    own = classes.select("at", F.explode(F.array(*(f"own{k}" for k in range(QUARTERS)))).alias("key"))
-    longer = classes.select("at", F.explode(F.array(*(f"longer{k}" for k in range(QUARTERS)))).alias("key"))
+    own = classes.filter(F.col("length") >= LEAST_LENGTH).select("at", F.explode(F.array(*(f"own{k}" for k in range(QUARTERS)))).alias("key"))
+    longer = classes.filter(F.col("length") > LEAST_LENGTH).select("at", F.explode(F.array(*(f"longer{k}" for k in range(QUARTERS)))).alias("key"))
     probes = own.withColumn("same", F.lit(True)).union(longer.withColumn("same", F.lit(False)))
     index = own.withColumnRenamed("at", "other")
     met = index.join(probes, "key").filter(~F.col("same") | (F.col("other") < F.col("at")))
@@ -90,9 +93,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     name = [F.xxhash64("line").alias("name"), F.xxhash64(F.lit(1), "line").alias("name2")]
     keys = {f"{kind}{k}": around(F.col("line"), length, k, longer)
             for kind, longer in (("own", 0), ("longer", 1)) for k in range(QUARTERS)}
-    coded = lines.select("at", *name, *(c.alias(k) for k, c in keys.items()))
+    coded = lines.select("at", length.alias("length"), *name, *(c.alias(k) for k, c in keys.items()))
     classes = staged(coded.groupBy("name", "name2").agg(
-        F.min("at").alias("at"), F.count("*").alias("n"), *(F.min(k).alias(k) for k in keys)), "lines")
+        F.min("at").alias("at"), F.count("*").alias("n"), F.min("length").alias("length"), *(F.min(k).alias(k) for k in keys)), "lines")
     near = near_lines(docs, classes).withColumn("near", F.lit(True))
     firsts = classes.select("name", "name2", F.col("at").alias("first"), "n").join(
         near.withColumnRenamed("at", "first"), "first", "left").filter("n > 1 or near")

@@ -51,12 +51,12 @@ def line_features(line: str) -> tuple[int, list[float]]:
     words = re.findall(r"[^\x20\x09-\x0D]+", line)
     n = len(words)
     if not n:
-        return 0, [1.0, 1.0] + [0.0] * 7
+        return 0, [1.0, 1.0] + [0.0] * 6
     symbols = sum(line.count(c) for c in SYMBOLS) / n
     repeats = sum(a == b for a, b in zip(words, words[1:])) / n
     letters = sum(map(len, words)) / n
     return n, [1.0, 0.0, min(symbols, 1.0), float(symbols > 0.1), min(1.0, 2 * repeats), float(repeats > 0.25),
-               min(n, 50) / 50, min(letters, 20) / 20, float(line.rstrip()[-1] in ".!?\"'")]
+               min(n, 50) / 50, min(letters, 20) / 20]
 
 
 class LineField:

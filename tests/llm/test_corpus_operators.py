@@ -28,7 +28,7 @@ def odd_texts():
         long, long, long.upper(), long + " end", f"{passage(3, 40)} {shared} {passage(4, 40)}", f"{shared}\n{passage(5, 10)}",
         f"{shared} {shared}", " ".join(["again"] * 60), passage(6, 19), passage(6, 20), passage(6, 20), passage(6, 21),
         "Page 17 of this fine report\nBody text that is here once\nPage 18 of this fine report",
-        "page 17 of this fine report\nPage 7 of this fine report\nPage 171 of this fine report", "ab\nac\nabc\nb\nba",
+        "page 17 of this fine report\nPage 7 of this fine report\nPage 171 of this fine report", "ab\nac\nabc\nb\nba\n123456789\n1234567890\n12345678901\n1234567891",
     ]
 
 
@@ -118,8 +118,11 @@ def test_repeated_passages_equal_brute_force(docs):
 
 
 def within_one_edit(a, b):
+    """Whether two lines of ten characters or more are one edit apart."""
     if len(a) > len(b):
         a, b = b, a
+    if len(a) < 10:
+        return a == b
     i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
     return len(b) - len(a) <= 1 and (a[i + 1:] == b[i + 1:] if len(a) == len(b) else a[i:] == b[i + 1:])
 
