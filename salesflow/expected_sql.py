@@ -17,6 +17,7 @@ EXPECTED_SQL: dict[str, str] = {
     "monthly_revenue_filled": reports.MONTHLY_REVENUE_FILLED_SQL,
     "monthly_revenue_running_total": reports.MONTHLY_REVENUE_RUNNING_TOTAL_SQL,
     "month_over_month_revenue_change": reports.MONTH_OVER_MONTH_REVENUE_CHANGE_SQL,
+    "customer_cohort_retention": reports.CUSTOMER_COHORT_RETENTION_SQL,
     "customer_monthly_revenue": reports.CUSTOMER_MONTHLY_REVENUE_SQL,
     "product_monthly_quantity": reports.PRODUCT_MONTHLY_QUANTITY_SQL,
     "top_customers_per_month": reports.TOP_CUSTOMERS_PER_MONTH_SQL,

@@ -48,6 +48,18 @@ def month(df: DataFrame) -> Column:
     return month_label("order_date")
 
 
+def total(value: str) -> Column:
+    """Sum of a double column that doesn't depend on row order, so equal totals tie; null without values.
+
+    Values below 1e18 are added as decimals. Larger ones, for which ten places mean nothing, are added as
+    doubles.
+    """
+    small = F.abs(F.col(value)) < 1e18
+    exact = F.sum(F.when(small, F.col(value).cast("decimal(28,10)"))).cast("double")
+    large = F.sum(F.when(~small, F.col(value)))
+    return F.when(exact.isNull(), large).when(large.isNull(), exact).otherwise(exact + large)
+
+
 def sales_view(df: DataFrame) -> DataFrame:
     """The columns every report needs: ids, quantity (double), revenue, month."""
     return df.select(
@@ -75,7 +87,7 @@ def top_by(sales: DataFrame, key: str, measure: str, value: str, k: int = 5) ->
     Null totals rank below every number; ties go to the smaller key, null first.
     """
     v = sales_view(sales)
-    totals = v.groupBy(key).agg(F.sum(value).alias(measure))
+    totals = v.groupBy(key).agg(total(value).alias(measure))
     return _ranked(totals, key, measure, k)
 
 
@@ -97,7 +109,7 @@ def top_customers_by_quantity(sales: DataFrame, k: int = 5) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per month; rows without a readable date form one null month."""
-    return sales_view(sales).groupBy("month").agg(F.sum("revenue").alias("total_revenue"))
+    return sales_view(sales).groupBy("month").agg(total("revenue").alias("total_revenue"))
 
 
 def fill_months(monthly: DataFrame) -> DataFrame:
@@ -147,7 +159,7 @@ def report_bundle(sales: DataFrame, k: int = 5) -> DataFrame:
     """
     v = sales_view(sales)
     agg = v.groupingSets([["customer_id"], ["product_id"], ["month"]], "customer_id", "product_id", "month").agg(
-        F.sum("revenue").alias("rev"), F.sum("quantity").alias("qty"), F.grouping_id().alias("gid")
+        total("revenue").alias("rev"), total("quantity").alias("qty"), F.grouping_id().alias("gid")
     )
     # grouping_id bits follow (customer_id, product_id, month): a set keeps its own column.
     customers = agg.filter(F.col("gid") == 3).select("customer_id", "rev", "qty")
@@ -189,50 +201,63 @@ def report_json_records(bundle: DataFrame) -> DataFrame:
     return bundle.select("section", "rank", json.alias("json"))
 
 
-def running_sum(df: DataFrame, value: str, order: list[Column], out: str) -> DataFrame:
-    """Cumulative sum of ``value`` in a global order, without one global task.
+def rank_ranges(totals: DataFrame, total_revenue: str, key: str, rows: int = 20) -> Column:
+    """The number of a row's range in descending order of total, then key.
 
-    Rows are range-partitioned by the order, each range sums locally, and
-    every range adds the totals of the ranges before it; that offset table
-    has one row per partition.
+    Ranges are bounded by rows of the table itself, picked by a hash of their key: a few for each shuffle
+    partition. A row's range follows from its own values, however the table is partitioned.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local",
-        F.sum(value).over(Window.partitionBy("_pid").orderBy(*order)
-                          .rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    totals = ranged.groupBy("_pid").agg(F.sum(value).alias("_t"))
-    offsets = totals.select(
-        "_pid",
-        F.coalesce(F.sum("_t").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0.0)).alias("_off"),
-    )
-    joined = local.join(F.broadcast(offsets), "_pid")
-    return joined.withColumn(out, F.col("_local") + F.col("_off")).drop("_pid", "_local", "_off")
+    n = int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = totals.filter(F.col(total_revenue).isNotNull() & F.col(key).isNotNull())
+    picked = known.orderBy(F.xxhash64(key), key).select(total_revenue, key).limit(rows * n).collect()
+    bounds = sorted(picked, key=lambda r: (-r[0], r[1].encode()))[rows - 1::rows]
+    if not bounds:
+        return F.lit(0)
+    above = F.array(*(F.struct(F.lit(b[0]).alias("t"), F.lit(b[1]).alias("k")) for b in bounds))
+    before = F.filter(above, lambda b: F.col(total_revenue).isNull() | (b["t"] > F.col(total_revenue))
+                      | ((b["t"] == F.col(total_revenue)) & (b["k"] < F.col(key))))
+    return F.size(before)
 
 
 def customer_revenue_share(sales: DataFrame) -> DataFrame:
-    """Each customer's share of all revenue and the cumulative share by rank."""
-    totals = sales_view(sales).groupBy("customer_id").agg(F.sum("revenue").alias("total_revenue"))
+    """Each customer's share of all revenue and the cumulative share by rank.
+
+    Shares are summed within ranges of the ranking; each range then adds the sums of those before it, a
+    table of one row per range.
+    """
+    totals = sales_view(sales).groupBy("customer_id").agg(total("revenue").alias("total_revenue"))
     grand = totals.select(F.sum("total_revenue")).scalar()
-    with_share = totals.select(
-        "customer_id", "total_revenue",
-        F.when(grand != 0, F.col("total_revenue") / grand).alias("share"),
-    )
-    order = [F.desc_nulls_last("total_revenue"), F.asc_nulls_first("customer_id")]
-    out = running_sum(with_share.withColumn("_s", F.coalesce("share", F.lit(0.0))), "_s", order, "_cum")
-    return out.select(
+    shares = totals.select("customer_id", "total_revenue",
+                           F.when(grand != 0, F.col("total_revenue") / grand).alias("share"))
+    shares = shares.withColumn("range", rank_ranges(totals, "total_revenue", "customer_id"))
+    upto = Window.partitionBy("range").orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("customer_id"))
+    local = F.sum("share").over(upto.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = shares.groupBy("range").agg(F.sum("share").alias("sum"))
+    starts = sums.select("range", F.coalesce(F.sum("sum").over(earlier), F.lit(0.0)).alias("start"))
+    return shares.withColumn("local", local).join(starts, "range").select(
         "customer_id", "total_revenue", "share",
-        F.when(F.col("share").isNotNull(), F.col("_cum")).alias("cumulative_share"),
-    )
+        F.when(F.col("share").isNotNull(), F.col("start") + F.col("local")).alias("cumulative_share"))
+
+
+def customer_cohort_retention(sales: DataFrame) -> DataFrame:
+    """How many of the customers won in each month buy again in later months, and what they spend."""
+    rows = sales_view(sales).filter("month is not null and customer_id is not null")
+    active = rows.groupBy("customer_id", "month").agg(total("revenue").alias("revenue"))
+    first = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = first.groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("customers"), total("revenue").alias("revenue"))
+    # Everyone in a cohort buys in its own month, so that month's count is the cohort's size.
+    size = F.max(F.when(F.col("cohort") == F.col("month"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    start, end = (F.to_date(F.concat(F.col(c), F.lit("-01"))) for c in ("cohort", "month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort", "month", F.round(F.months_between(end, start)).cast("int").alias("months_since"), "customers",
+        "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"), "revenue")
 
 
 def customer_monthly_revenue(sales: DataFrame) -> DataFrame:
     v = sales_view(sales)
     return v.groupBy("customer_id", "month").agg(
-        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
+        total("revenue").alias("revenue"), total("quantity").alias("quantity"),
         F.count(F.lit(1)).alias("orders"),
     )
 
@@ -429,8 +454,20 @@ SELECT product_id, COUNT(DISTINCT customer_id) AS customers, COUNT(*) AS orders,
 FROM stored_orders WHERE product_id IS NOT NULL GROUP BY product_id
 """
 
+CUSTOMER_COHORT_RETENTION_SQL = f"""
+WITH r AS (SELECT customer_id, {_MONTH_SQL} AS month, price * quantity AS revenue FROM stored_orders),
+     f AS (SELECT customer_id, min(month) AS cohort FROM r WHERE month IS NOT NULL AND customer_id IS NOT NULL GROUP BY 1),
+     n AS (SELECT cohort, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort, month,
+       CAST(date_diff('month', CAST(cohort || '-01' AS DATE), CAST(month || '-01' AS DATE)) AS INTEGER) AS months_since,
+       COUNT(DISTINCT customer_id) AS customers, any_value(cohort_size) AS cohort_size,
+       COUNT(DISTINCT customer_id) / any_value(cohort_size) AS retention, SUM(revenue) AS revenue
+FROM r JOIN f USING (customer_id) JOIN n USING (cohort) WHERE month IS NOT NULL GROUP BY 1, 2
+"""
+
 CUSTOMER_REVENUE_SHARE_SQL = """
-WITH t AS (SELECT customer_id, SUM(price * quantity) AS total_revenue FROM stored_orders GROUP BY customer_id),
+WITH t AS (SELECT customer_id, CAST(SUM(CAST(price * quantity AS DECIMAL(28,10))) AS DOUBLE) AS total_revenue
+           FROM stored_orders GROUP BY customer_id),
      g AS (SELECT SUM(total_revenue) AS grand FROM t),
      s AS (SELECT customer_id, total_revenue,
                   CASE WHEN grand <> 0 THEN total_revenue / grand END AS share FROM t, g)

@@ -13,8 +13,11 @@ One run:
    committed as a new version;
 6. only then records the completion markers, as a new ledger version.
 
-A rerun finds no pending files and changes nothing. All work is Spark
-stages; the driver only decides which version to write.
+A rerun finds no pending files and changes nothing. A run that was stopped can
+simply be repeated: it keeps its run id until its markers are committed, so it
+overwrites its own rejects, audit rows and metrics, and doesn't upsert again
+what it has committed. All work is Spark stages; the driver only decides which
+version to write.
 """
 
 from __future__ import annotations
@@ -103,42 +106,47 @@ def rejects_of(outcomes: DataFrame) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, wh: Warehouse, lines: DataFrame, files: DataFrame,
-               as_of: dt.datetime | str, meta: dict | None = None) -> IngestResult:
+               as_of: dt.datetime | str, run_id: str | None = None, meta: dict | None = None) -> IngestResult:
     """Load the given files' lines into the order table and mark them done.
 
-    ``files`` has a ``source_file`` column naming the files to load and mark.
+    ``files`` has a ``source_file`` column naming the files to load and mark. ``run_id`` must be the same when
+    a stopped run is repeated; it defaults to the ledger version that the run starts from.
     """
-    run_id = uuid.uuid4().hex
-    staging = os.path.join(wh.folder("staging"), run_id)
-    orders = wh.orders.read()
-    ledger = wh.ledger.read()
+    run_id = run_id or f"ledger-{wh.ledger.latest()[0]:06d}"
+    version, head = wh.orders.latest()
+    committed = head.get("run_id") == run_id
+    orders = wh.orders.read(version - 1 if committed else version)
+    dialects, outcomes = stage_outcomes(spark, lines, as_of, os.path.join(wh.folder("staging"), uuid.uuid4().hex))
 
-    dialects, outcomes = stage_outcomes(spark, lines, as_of, staging)
-    run = F.lit(run_id).alias("run_id")
-    rejects_of(outcomes).select("*", run).write.mode("append").partitionBy("run_id") \
-        .parquet(wh.folder("rejects"))
+    def write(df: DataFrame, name: str) -> None:
+        (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(wh.folder(name)))
 
+    write(rejects_of(outcomes), "rejects")
     clean = outcomes.filter(F.col("kept") & F.col("has_keys")).select(*CLEAN_COLUMNS)
-    upsert_audit_log(orders, clean).select("*", run).write.mode("append").partitionBy("run_id") \
-        .parquet(wh.folder("audit"))
-    file_metrics(dialects, outcomes).select(*METRIC_COLUMNS, run).write.mode("append") \
-        .partitionBy("run_id").parquet(wh.folder("ingest_metrics"))
-
-    batch = dedup_last_wins(clean).select(*ORDER_COLUMNS)
-    version = wh.orders.commit(upsert_orders(orders, batch), {"run_id": run_id, **(meta or {})})
+    write(upsert_audit_log(orders, clean), "audit")
+    write(file_metrics(dialects, outcomes).select(*METRIC_COLUMNS), "ingest_metrics")
 
+    meta = {"run_id": run_id, **(meta or {})}
+    if not committed:
+        version = wh.orders.commit(upsert_orders(orders, dedup_last_wins(clean).select(*ORDER_COLUMNS)), meta)
     done = files.select("source_file").distinct()
-    wh.ledger.commit(record_processed_files(ledger, done, as_of), {"run_id": run_id, "orders_version": version})
+    wh.ledger.commit(record_processed_files(wh.ledger.read(), done, as_of), {**meta, "orders_version": version})
     return IngestResult(version, run_id, done.count())
 
 
 def ingest(spark: SparkSession, wh: Warehouse, landing_files: DataFrame, lines: DataFrame,
            as_of: dt.datetime | str) -> IngestResult:
-    """Load every pending delivery of the landing area."""
+    """Load every pending delivery of the landing area; without any, nothing is written."""
     pending = restart_pending_files(landing_files, wh.ledger.read()).select("source_file") \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    pending_lines = lines.join(broadcast_if_small(pending), "source_file", "left_semi")
-    return load_lines(spark, wh, pending_lines, pending, as_of)
+    try:
+        if pending.isEmpty():
+            return IngestResult(wh.orders.latest()[0], "", 0)
+        pending_lines = lines.join(broadcast_if_small(pending), "source_file", "left_semi")
+        return load_lines(spark, wh, pending_lines, pending, as_of)
+    finally:
+        pending.unpersist()
 
 
 def rebuild_orders(spark: SparkSession, wh: Warehouse, landing_files: DataFrame, lines: DataFrame,

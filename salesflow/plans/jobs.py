@@ -273,6 +273,10 @@ def customer_revenue_share(spark, folder):
     return reports.customer_revenue_share(_stored(spark, folder))
 
 
+def customer_cohort_retention(spark, folder):
+    return reports.customer_cohort_retention(_stored(spark, folder))
+
+
 def customer_monthly_revenue(spark, folder):
     return reports.customer_monthly_revenue(_stored(spark, folder))
 

@@ -2,16 +2,17 @@
 
 Parquet has no in-place upsert, and overwriting a path while reading it
 fails. A versioned table therefore writes every new version to its own
-folder ``v=NNNNNN`` and only then records a commit entry under ``_commits``.
+folder and only then records a commit entry that names it under ``_commits``.
 Readers take the newest committed version, so they see either the previous
 table or the new one, never a partial write; a failed write leaves an
-uncommitted folder that no reader looks at. One writer per table is assumed.
+uncommitted folder that no reader looks at and no later write meets. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.IntegerType()),
     T.StructField("meta", T.StringType()),
+    T.StructField("folder", T.StringType()),
 ])
 
 
@@ -48,7 +50,12 @@ class VersionedTable:
         return int(row["version"]), json.loads(row["meta"] or "{}")
 
     def path(self, version: int) -> str:
-        return os.path.join(self.root, f"v={version:06d}")
+        """The folder of a committed version."""
+        commits = self._commits()
+        row = commits and commits.filter(F.col("version") == version).first()
+        if not row:
+            raise FileNotFoundError(f"no committed version {version} under {self.root}")
+        return os.path.join(self.root, row["folder"])
 
     def read(self, version: int | None = None) -> DataFrame:
         if version is None:
@@ -62,7 +69,8 @@ class VersionedTable:
         """Write ``df`` as the next version, then record the commit."""
         head = self.latest()
         version = 1 if head is None else head[0] + 1
-        df.write.mode("errorifexists").parquet(self.path(version))
-        entry = self.spark.createDataFrame([(version, json.dumps(meta or {}))], _COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("errorifexists").json(os.path.join(self.root, "_commits", f"c={version:06d}"))
+        folder = f"v={version:06d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(os.path.join(self.root, folder))
+        entry = self.spark.createDataFrame([(version, json.dumps(meta or {}), folder)], _COMMIT_SCHEMA)
+        entry.coalesce(1).write.mode("append").json(os.path.join(self.root, "_commits"))
         return version

@@ -3,6 +3,7 @@ import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from salesflow.operators import profiles
 from salesflow.plans import ingest as plan
@@ -42,7 +43,7 @@ def test_ingest_is_all_or_nothing_and_idempotent(spark, sf01, scratch):
     # The ledger now marks every pending file loaded, so a rerun loads nothing new.
     second = plan.ingest(spark, wh, read_table(spark, sf01, "landing_files"),
                          read_table(spark, sf01, "landed_lines"), AS_OF)
-    assert second.files == 0 and second.orders_version == first.orders_version + 1
+    assert second.files == 0 and second.orders_version == first.orders_version == wh.orders.latest()[0]
     assert _rows(wh.orders.read(), ["order_id", "quantity", "price", "order_date"]) == after_first
     assert wh.orders.read(first.orders_version - 1).count() == read_table(spark, sf01, "stored_orders").count()
 
@@ -51,9 +52,51 @@ def test_uncommitted_version_is_invisible(spark, scratch):
     table = VersionedTable(spark, os.path.join(scratch, "t"))
     table.commit(spark.createDataFrame([(1,)], "x int"))
     # A write that fails before its commit record leaves only an unread folder.
-    spark.createDataFrame([(2,)], "x int").write.parquet(table.path(2))
+    spark.createDataFrame([(2,)], "x int").write.parquet(os.path.join(scratch, "t", "v=000002-cut"))
     assert [r.x for r in table.read().collect()] == [1]
     assert table.latest()[0] == 1
+    assert table.commit(spark.createDataFrame([(3,)], "x int")) == 2 and table.read().first().x == 3
+
+
+def _stream_tables(spark, folder, root, stop_before=None):
+    """All tables after a stream ingest; with ``stop_before``, one stopped before that commit and restarted."""
+    wh = plan.Warehouse(spark, root)
+    wh.create_tables(read_table(spark, folder, "stored_orders"))
+    monthly = VersionedTable(spark, wh.folder("monthly"))
+    streams.start_monthly(monthly, wh.orders.read())
+    commits, commit = [], VersionedTable.commit
+
+    def stopping(self, df, meta=None):
+        commits.append(self.root)
+        if len(commits) == stop_before:
+            raise RuntimeError("stopped")
+        return commit(self, df, meta)
+
+    def run():
+        streams.ingest_landing_stream(spark, wh, streams.read_stream(spark, folder, "landed_lines"), AS_OF,
+                                      wh.folder("_checkpoint"), monthly)
+
+    VersionedTable.commit = stopping
+    try:
+        if stop_before:
+            with pytest.raises(Exception, match="stopped"):
+                run()
+        run()
+    finally:
+        VersionedTable.commit = commit
+    written = {t: spark.read.parquet(wh.folder(t)).drop("run_id") for t in ("rejects", "audit", "ingest_metrics")}
+    tables = {"orders": wh.orders.read(), "ledger": wh.ledger.read(), "monthly": monthly.read(), **written}
+    return {t: sorted(map(str, df.select(*sorted(df.columns)).collect())) for t, df in tables.items()}
+
+
+def test_stopped_stream_ends_like_an_undisturbed_one(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    whole = _stream_tables(spark, folder, os.path.join(scratch, "0"))
+    orders = VersionedTable(spark, os.path.join(scratch, "0", "orders")).read()
+    streams.start_monthly(anew := VersionedTable(spark, os.path.join(scratch, "anew")), orders)
+    assert whole["monthly"] == sorted(map(str, anew.read().select("month", "total_revenue").collect()))
+    for n in (1, 2, 3):
+        assert _stream_tables(spark, folder, os.path.join(scratch, str(n)), n) == whole
 
 
 def test_rejects_plus_rows_equal_nonblank_lines(spark, sf01):
