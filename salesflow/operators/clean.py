@@ -110,6 +110,20 @@ def rows_missing_keys(parsed: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines(split: DataFrame, dialects: DataFrame) -> DataFrame:
+    """Every line that is over-long or lacks an id, with its file's header and what is wrong with it."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in ID_COLUMNS]))
+    ids = split.filter(~F.col("blank")).select(
+        "feed", "source_file", "line_no", "value", "overlong", "expected_fields", "found_fields",
+        *[F.col(c).alias(f"_raw_{c}") for c in ID_COLUMNS], *[remove_ws(c).alias(f"_sq_{c}") for c in ID_COLUMNS])
+    found = with_computed(ids, **{c: clean_id(f"_raw_{c}", f"_sq_{c}") for c in ID_COLUMNS}) \
+        .withColumn("missing", F.when(~F.col("overlong"), missing)) \
+        .filter(F.col("overlong") | (F.size("missing") > 0))
+    return found.join(dialects.select("source_file", F.col("header_text").alias("header")), "source_file").select(
+        "feed", F.when(F.col("overlong"), "too_many_fields").otherwise("missing_key").alias("reason"),
+        "source_file", "line_no", "value", "header", "expected_fields", "found_fields", "missing")
+
+
 def clean_order_rows(parsed: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Typed, cleaned rows that have all three ids; nothing is deduplicated."""
     return cleaned_lines(parsed, as_of).filter("has_keys").select(*CLEAN_COLUMNS)

@@ -10,27 +10,27 @@ when its measured size allows it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.plans.joins import broadcast_if_small
+from salesflow.plans.joins import broadcast_if_small, stage
 from salesflow.sources.landing import delivery_order
 from salesflow.sources.stored import ORDER_COLUMNS
 
 VALUE_COLUMNS = ["customer_id", "product_id", "quantity", "price", "order_date"]
 
 
+def last_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per key, the last row in delivery order: its values, source_file and line_no."""
+    packed = rows.select(*keys, F.struct(delivery_order().alias("k"), *values).alias("r"))
+    return packed.groupBy(*keys).agg(F.max("r").alias("r")).select(
+        *keys, *[F.col(f"r.{c}").alias(c) for c in values],
+        F.col("r.k.path").alias("source_file"), F.col("r.k.line_no").alias("line_no"))
+
+
 def dedup_last_wins(rows: DataFrame) -> DataFrame:
     """One row per order_id: the last in delivery order, whatever its values."""
-    packed = rows.select(
-        "order_id",
-        F.struct(delivery_order().alias("k"), *VALUE_COLUMNS, "source_file", "line_no").alias("r"),
-    )
-    return (
-        packed.groupBy("order_id").agg(F.max("r").alias("r"))
-        .select("order_id", *[F.col(f"r.{c}").alias(c) for c in VALUE_COLUMNS], "r.source_file", "r.line_no")
-    )
+    return last_per_key(rows, ["order_id"], VALUE_COLUMNS)
 
 
 def upsert_orders(orders: DataFrame, batch: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def upsert_orders(orders: DataFrame, batch: DataFrame) -> DataFrame:
     Batch values replace stored ones entirely, defaults included; nothing is
     deleted. Only the batch's ids meet the stored table, broadcast when small.
     """
-    batch = batch.select(*ORDER_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    batch = stage(batch.select(*ORDER_COLUMNS), "batch")
     ids = broadcast_if_small(batch.select("order_id"))
     kept = orders.select(*ORDER_COLUMNS).join(ids, "order_id", "left_anti")
     return kept.unionByName(batch)
@@ -65,9 +65,10 @@ def upsert_audit_log(orders: DataFrame, rows: DataFrame) -> DataFrame:
     'insert' marks the first row, in delivery order, of an id the table did
     not hold; every other row, even an identical repeat, is an 'update'.
     Column ``final`` tells whether the row is its id's last (winning) row.
+    ``rows`` are read twice, so give stored ones.
     """
     keyed = rows.withColumn("k", delivery_order())
-    keys = _batch_keys(keyed).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = stage(_batch_keys(keyed), "batch-keys")
     info = keys.join(existing_ids(orders, keys), "order_id", "left")
     joined = keyed.join(info, "order_id")
     op = F.when(~F.coalesce(F.col("stored"), F.lit(False)) & (F.col("k") == F.col("first_k")), "insert") \

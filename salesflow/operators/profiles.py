@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import date_format_class, file_date
 from salesflow.functions.text import strip_ws
 from salesflow.operators.clean import cleaned_lines
-from salesflow.plans.joins import broadcast_if_small
+from salesflow.plans.joins import broadcast_if_small, stage
 from salesflow.sources.dialects import file_dialects, missing_columns_text
 from salesflow.sources.landing import eligible_csv
 from salesflow.sources.lines import parse_order_lines, split_lines
@@ -53,7 +52,7 @@ def file_metrics(dialects: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def file_ingest_metrics(lines: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """Per eligible file: missing columns, lines read, rejected and defaulted rows (with feed)."""
-    dialects = file_dialects(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    dialects = stage(file_dialects(lines), "dialects")
     outcomes = line_outcomes(split_lines(lines, dialects), as_of)
     return file_metrics(dialects, outcomes)
 
@@ -118,8 +117,8 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     key = ["lines", "chars", "s1", "s2"]
     groups = prints.groupBy(*key).agg(F.min("source_file").alias("copy_of"), F.count(F.lit(1)).alias("members")) \
         .filter(F.col("members") > 1)
-    candidates = prints.join(groups, key).filter(F.col("source_file") != F.col("copy_of")) \
-        .select("source_file", "copy_of", "lines").persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = stage(prints.join(groups, key).filter(F.col("source_file") != F.col("copy_of"))
+                       .select("source_file", "copy_of", "lines"), "copies")
     pairs = broadcast_if_small(candidates.select("source_file", "copy_of"))
     member_lines = lines.select("source_file", "line_no", "value").join(pairs, "source_file")
     originals = broadcast_if_small(candidates.select(F.col("copy_of").alias("source_file")).distinct())

@@ -27,15 +27,14 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.operators.clean import CLEAN_COLUMNS
 from salesflow.operators.ledger import record_processed_files, restart_pending_files
-from salesflow.operators.merge import dedup_last_wins, upsert_audit_log, upsert_orders
+from salesflow.operators.merge import dedup_last_wins, upsert_audit_log
 from salesflow.operators.profiles import METRIC_COLUMNS, file_metrics, line_outcomes
-from salesflow.plans.joins import broadcast_if_small
+from salesflow.plans.joins import broadcast_if_small, stage
 from salesflow.plans.store import VersionedTable
 from salesflow.sources.dialects import file_dialects
 from salesflow.sources.landing import discover_landing_files
@@ -45,14 +44,19 @@ from salesflow.sources.stored import ORDER_COLUMNS, ORDERS, typed_order_table
 
 @dataclass
 class Warehouse:
-    """Folders of one deployment: order table, ledger, rejects, audit, metrics."""
+    """Folders of one deployment: order table, ledger, rejects, audit, metrics.
+
+    ``order_buckets`` must stay the same for a warehouse; a load rewrites only the buckets that its orders
+    fall into, so large tables want many.
+    """
 
     spark: SparkSession
     root: str
+    order_buckets: int = 16
 
     @property
     def orders(self) -> VersionedTable:
-        return VersionedTable(self.spark, os.path.join(self.root, "orders"))
+        return VersionedTable(self.spark, os.path.join(self.root, "orders"), "order_id", self.order_buckets)
 
     @property
     def ledger(self) -> VersionedTable:
@@ -80,16 +84,15 @@ class IngestResult:
     files: int
 
 
-def stage_outcomes(spark: SparkSession, lines: DataFrame, as_of, path: str) -> tuple[DataFrame, DataFrame]:
+def stage_outcomes(spark: SparkSession, lines: DataFrame, as_of, path: str,
+                   repair: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse and clean lines once, write them as Parquet and read them back.
 
     Returns (dialects, outcomes); both come from written tables.
     """
-    dialects = file_dialects(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    dialects.write.mode("errorifexists").parquet(os.path.join(path, "dialects"))
-    dialects.unpersist()
+    file_dialects(lines, repair=repair).write.mode("errorifexists").parquet(os.path.join(path, "dialects"))
     dialects = spark.read.parquet(os.path.join(path, "dialects"))
-    outcomes = line_outcomes(split_lines(lines, dialects), as_of)
+    outcomes = line_outcomes(split_lines(lines, dialects, repair=repair), as_of)
     outcomes.write.mode("errorifexists").parquet(os.path.join(path, "lines"))
     return dialects, spark.read.parquet(os.path.join(path, "lines"))
 
@@ -106,17 +109,19 @@ def rejects_of(outcomes: DataFrame) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, wh: Warehouse, lines: DataFrame, files: DataFrame,
-               as_of: dt.datetime | str, run_id: str | None = None, meta: dict | None = None) -> IngestResult:
+               as_of: dt.datetime | str, run_id: str | None = None, meta: dict | None = None,
+               repair: bool = False) -> IngestResult:
     """Load the given files' lines into the order table and mark them done.
 
     ``files`` has a ``source_file`` column naming the files to load and mark. ``run_id`` must be the same when
-    a stopped run is repeated; it defaults to the ledger version that the run starts from.
+    a stopped run is repeated; it defaults to the ledger version that the run starts from. With ``repair``,
+    separators that pad the end of a file's lines are removed first.
     """
     run_id = run_id or f"ledger-{wh.ledger.latest()[0]:06d}"
     version, head = wh.orders.latest()
     committed = head.get("run_id") == run_id
     orders = wh.orders.read(version - 1 if committed else version)
-    dialects, outcomes = stage_outcomes(spark, lines, as_of, os.path.join(wh.folder("staging"), uuid.uuid4().hex))
+    dialects, outcomes = stage_outcomes(spark, lines, as_of, os.path.join(wh.folder("staging"), uuid.uuid4().hex), repair)
 
     def write(df: DataFrame, name: str) -> None:
         (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -129,34 +134,34 @@ def load_lines(spark: SparkSession, wh: Warehouse, lines: DataFrame, files: Data
 
     meta = {"run_id": run_id, **(meta or {})}
     if not committed:
-        version = wh.orders.commit(upsert_orders(orders, dedup_last_wins(clean).select(*ORDER_COLUMNS)), meta)
+        version = wh.orders.upsert(dedup_last_wins(clean).select(*ORDER_COLUMNS), meta)
     done = files.select("source_file").distinct()
     wh.ledger.commit(record_processed_files(wh.ledger.read(), done, as_of), {**meta, "orders_version": version})
     return IngestResult(version, run_id, done.count())
 
 
 def ingest(spark: SparkSession, wh: Warehouse, landing_files: DataFrame, lines: DataFrame,
-           as_of: dt.datetime | str) -> IngestResult:
+           as_of: dt.datetime | str, repair: bool = False) -> IngestResult:
     """Load every pending delivery of the landing area; without any, nothing is written."""
-    pending = restart_pending_files(landing_files, wh.ledger.read()).select("source_file") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if pending.isEmpty():
-            return IngestResult(wh.orders.latest()[0], "", 0)
-        pending_lines = lines.join(broadcast_if_small(pending), "source_file", "left_semi")
-        return load_lines(spark, wh, pending_lines, pending, as_of)
-    finally:
-        pending.unpersist()
-
-
-def rebuild_orders(spark: SparkSession, wh: Warehouse, landing_files: DataFrame, lines: DataFrame,
-                   as_of: dt.datetime | str) -> DataFrame:
-    """A fresh order table from every eligible landed file; ledger and stored rows ignored."""
-    files = discover_landing_files(landing_files).select(F.col("path").alias("source_file"))
-    wanted = lines.join(broadcast_if_small(files), "source_file", "left_semi")
+    pending = stage(restart_pending_files(landing_files, wh.ledger.read()).select("source_file"), "pending")
+    if pending.isEmpty():
+        return IngestResult(wh.orders.latest()[0], "", 0)
+    pending_lines = lines.join(broadcast_if_small(pending), "source_file", "left_semi")
+    return load_lines(spark, wh, pending_lines, pending, as_of, repair=repair)
+
+
+def rebuild_orders(spark: SparkSession, wh: Warehouse, landing_files: DataFrame | None, lines: DataFrame,
+                   as_of: dt.datetime | str, repair: bool = False) -> DataFrame:
+    """A fresh order table from every eligible landed file; ledger and stored rows ignored.
+
+    Without a listing, every file that has lines counts. Each order names the line it comes from.
+    """
+    if landing_files is not None:
+        files = discover_landing_files(landing_files).select(F.col("path").alias("source_file"))
+        lines = lines.join(broadcast_if_small(files), "source_file", "left_semi")
     run_id = uuid.uuid4().hex
-    _, outcomes = stage_outcomes(spark, wanted, as_of, os.path.join(wh.folder("staging"), run_id))
+    _, outcomes = stage_outcomes(spark, lines, as_of, os.path.join(wh.folder("staging"), run_id), repair)
     clean = outcomes.filter(F.col("kept") & F.col("has_keys")).select(*CLEAN_COLUMNS)
-    table = VersionedTable(spark, wh.folder("rebuilt_orders"))
-    table.commit(dedup_last_wins(clean).select(*ORDER_COLUMNS), {"run_id": run_id})
+    table = VersionedTable(spark, wh.folder("rebuilt_orders"), "order_id", wh.order_buckets)
+    table.commit(dedup_last_wins(clean), {"run_id": run_id})
     return table.read()

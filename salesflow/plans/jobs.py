@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import file_date
-from salesflow.operators import approx, clean, history, ledger, merge, profiles, reports
+from salesflow.operators import approx, clean, history, ledger, merge, profiles, reconcile, reports
 from salesflow.plans import ingest as ingest_plan
-from salesflow.plans.joins import broadcast_if_small
+from salesflow.plans.joins import broadcast_if_small, stage
+from salesflow.plans.partitioning import spread_scan
 from salesflow.plans.store import VersionedTable
 from salesflow.session import new_run_dir
 from salesflow.sinks import files as sinks
-from salesflow.sources import dialects, landing, lines as line_source, stored, uploads
+from salesflow.sources import dialects, folder as folder_source, landing, lines as line_source, stored, uploads
 from salesflow.streaming import jobs as streams
 from salesflow.tables import read_table
 
@@ -33,8 +34,12 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _lines(spark, folder):
+    return spread_scan(_t(spark, folder, "landed_lines"))
+
+
 def _parsed(spark, folder):
-    return line_source.parse_order_lines(_t(spark, folder, "landed_lines"))
+    return line_source.parse_order_lines(_lines(spark, folder))
 
 
 def _clean_rows(spark, folder):
@@ -52,23 +57,23 @@ def _typed(spark, folder):
 def _pending_rows(spark, folder):
     """Cleaned rows of the files the ledger still lists as pending."""
     pending = ledger.restart_pending_files(_t(spark, folder, "landing_files"), _t(spark, folder, "task_ledger"))
-    lines = _t(spark, folder, "landed_lines").join(
+    lines = _lines(spark, folder).join(
         broadcast_if_small(pending.select("source_file")), "source_file", "left_semi")
-    return clean.clean_order_rows(line_source.parse_order_lines(lines), AS_OF)
+    return stage(clean.clean_order_rows(line_source.parse_order_lines(lines), AS_OF), "pending-rows")
 
 
 # Parsing and cleaning -------------------------------------------------------
 
 def detect_file_dialects(spark, folder):
-    return dialects.detect_file_dialects(_t(spark, folder, "landed_lines"))
+    return dialects.detect_file_dialects(_lines(spark, folder))
 
 
 def normalize_file_headers(spark, folder):
-    return dialects.normalize_file_headers(_t(spark, folder, "landed_lines"))
+    return dialects.normalize_file_headers(_lines(spark, folder))
 
 
 def files_missing_columns(spark, folder):
-    return dialects.files_missing_columns(_t(spark, folder, "landed_lines"))
+    return dialects.files_missing_columns(_lines(spark, folder))
 
 
 def parse_order_lines(spark, folder):
@@ -76,7 +81,7 @@ def parse_order_lines(spark, folder):
 
 
 def reject_overlong_lines(spark, folder):
-    out = line_source.reject_overlong_lines(_t(spark, folder, "landed_lines"))
+    out = line_source.reject_overlong_lines(_lines(spark, folder))
     path = os.path.join(new_run_dir(spark, "rejects"), "rejects")
     out.write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -101,6 +106,12 @@ def rows_missing_keys(spark, folder):
     return spark.read.parquet(path)
 
 
+def reject_samples_by_reason(spark, folder):
+    lines = _lines(spark, folder)
+    found = stage(dialects.file_dialects(lines), "dialects")
+    return clean.rejected_lines(line_source.split_lines(lines, found), found)
+
+
 def clean_order_rows(spark, folder):
     return _clean_rows(spark, folder)
 
@@ -112,7 +123,7 @@ def export_orders_csv(spark, folder):
 
 
 def date_format_profile(spark, folder):
-    return profiles.date_format_profile(_t(spark, folder, "landed_lines"))
+    return profiles.date_format_profile(_lines(spark, folder))
 
 
 # Landing area and ledger ---------------------------------------------------
@@ -139,15 +150,15 @@ def ledger_orphan_markers(spark, folder):
 
 
 def landing_volume_by_day(spark, folder):
-    return profiles.landing_volume_by_day(_t(spark, folder, "landing_files"), _t(spark, folder, "landed_lines"))
+    return profiles.landing_volume_by_day(_t(spark, folder, "landing_files"), _lines(spark, folder))
 
 
 def feed_header_drift(spark, folder):
-    return profiles.feed_header_drift(_t(spark, folder, "landed_lines"), _t(spark, folder, "landing_files"))
+    return profiles.feed_header_drift(_lines(spark, folder), _t(spark, folder, "landing_files"))
 
 
 def redelivered_files(spark, folder):
-    return profiles.redelivered_files(_t(spark, folder, "landed_lines"))
+    return profiles.redelivered_files(_lines(spark, folder))
 
 
 def land_uploads(spark, folder):
@@ -173,10 +184,7 @@ def conflicting_order_versions(spark, folder):
 
 def upsert_orders(spark, folder):
     batch = merge.dedup_last_wins(_pending_rows(spark, folder))
-    out = merge.upsert_orders(_typed(spark, folder), batch)
-    table = VersionedTable(spark, os.path.join(new_run_dir(spark, "upsert"), "orders"))
-    table.commit(out, {"job": "upsert_orders"})
-    return table.read()
+    return stage(merge.upsert_orders(_typed(spark, folder), batch), "orders")
 
 
 def upsert_audit_log(spark, folder):
@@ -197,27 +205,38 @@ def typed_order_table(spark, folder):
 # Profiles and history ------------------------------------------------------
 
 def file_ingest_metrics(spark, folder):
-    out = profiles.file_ingest_metrics(_t(spark, folder, "landed_lines"), AS_OF).select(*profiles.METRIC_COLUMNS)
+    out = profiles.file_ingest_metrics(_lines(spark, folder), AS_OF).select(*profiles.METRIC_COLUMNS)
     path = os.path.join(new_run_dir(spark, "metrics"), "ingest_metrics")
     out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def reject_rate_by_feed(spark, folder):
-    return profiles.reject_rate_by_feed(profiles.file_ingest_metrics(_t(spark, folder, "landed_lines"), AS_OF))
+    return profiles.reject_rate_by_feed(profiles.file_ingest_metrics(_lines(spark, folder), AS_OF))
 
 
 def late_arriving_rows(spark, folder):
-    return profiles.late_arriving_rows(_t(spark, folder, "landed_lines"), AS_OF)
+    return profiles.late_arriving_rows(_lines(spark, folder), AS_OF)
 
 
 def daily_load_snapshots(spark, folder):
-    lines = _t(spark, folder, "landed_lines")
+    lines = _lines(spark, folder)
     days = dialects.file_dialects(lines).select(file_date("source_file").alias("day")) \
         .filter(F.col("day").isNotNull())
     return history.daily_load_snapshots(_typed(spark, folder), _clean_rows(spark, folder), days)
 
 
+def order_version_history(spark, folder):
+    return history.order_version_history(_clean_rows(spark, folder))
+
+
+def reconcile_stored_orders(spark, folder):
+    loaded = broadcast_if_small(reconcile.loaded_files(_t(spark, folder, "task_ledger")))
+    lines = _lines(spark, folder).join(loaded, "source_file", "left_semi")
+    rows = clean.cleaned_lines(line_source.parse_order_lines(lines), AS_OF).filter("has_keys")
+    return reconcile.reconcile_stored_orders(_typed(spark, folder), rows)
+
+
 def months_restated_by_batch(spark, folder):
     batch = merge.dedup_last_wins(_pending_rows(spark, folder))
     return history.months_restated_by_batch(_typed(spark, folder), batch)
@@ -323,14 +342,35 @@ def _warehouse(spark, folder, name):
 
 def ingest_landing_batch(spark, folder):
     wh = _warehouse(spark, folder, "ingest")
-    ingest_plan.ingest(spark, wh, _t(spark, folder, "landing_files"), _t(spark, folder, "landed_lines"), AS_OF)
+    ingest_plan.ingest(spark, wh, _t(spark, folder, "landing_files"), _lines(spark, folder), AS_OF)
     return wh.orders.read()
 
 
 def rebuild_orders_from_landing(spark, folder):
     wh = ingest_plan.Warehouse(spark, new_run_dir(spark, "rebuild"))
     return ingest_plan.rebuild_orders(spark, wh, _t(spark, folder, "landing_files"),
-                                      _t(spark, folder, "landed_lines"), AS_OF)
+                                      _lines(spark, folder), AS_OF).select(*stored.ORDER_COLUMNS)
+
+
+def rebuild_with_repair(spark, folder):
+    wh = ingest_plan.Warehouse(spark, new_run_dir(spark, "rebuild"))
+    return ingest_plan.rebuild_orders(spark, wh, None, _lines(spark, folder), AS_OF, repair=True)
+
+
+def ingest_uploads(spark, folder):
+    wh = _warehouse(spark, folder, "ingest")
+    files, lines = uploads.landing_with_uploads(
+        _t(spark, folder, "landing_files"), _lines(spark, folder), _t(spark, folder, "upload_bodies"),
+        wh.folder("landing"))
+    ingest_plan.ingest(spark, wh, files, lines, AS_OF)
+    return wh.orders.read()
+
+
+def load_csv_folder(spark, path, as_of=AS_OF, repair=False):
+    """An order table from the CSV files below an absolute folder ``path``."""
+    wh = ingest_plan.Warehouse(spark, new_run_dir(spark, "load"))
+    return ingest_plan.rebuild_orders(spark, wh, folder_source.folder_files(spark, path),
+                                      folder_source.folder_lines(spark, path), as_of, repair)
 
 
 def report_after_ingest(spark, folder):
@@ -338,8 +378,9 @@ def report_after_ingest(spark, folder):
 
 
 def commit_order_snapshot(spark, folder):
-    table = VersionedTable(spark, os.path.join(new_run_dir(spark, "snapshot"), "orders"))
-    table.commit(_typed(spark, folder), {"job": "commit_order_snapshot"})
+    table = VersionedTable(spark, os.path.join(new_run_dir(spark, "snapshot"), "orders"), "order_id")
+    table.commit(_typed(spark, folder))
+    table.upsert(merge.dedup_last_wins(_pending_rows(spark, folder)))
     return table.read()
 
 

@@ -1,17 +1,19 @@
 """Join helpers that keep the large side from shuffling when the other is small.
 
-``broadcast_if_small`` measures a side (rows and serialised bytes) with one
-aggregate, and hints a broadcast only when that measured size is within
-``spark.sql.autoBroadcastJoinThreshold``. Beyond it the plain join stays, so
-Spark shuffles both sides and adaptive execution splits skewed partitions.
+``broadcast_if_small`` writes a side once to the shared work folder, measures
+what was written (rows and serialised bytes), and hints a broadcast only when
+that size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond it the
+plain join stays, so Spark shuffles both sides and adaptive execution splits
+skewed partitions.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.session import new_run_dir
+
 _DEFAULT_LIMIT = 10 * 1024 * 1024
 # Per-row overhead of the in-memory hash relation beyond the JSON text.
 _ROW_OVERHEAD = 32
@@ -38,16 +40,21 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
     return n, int(row["b"] or 0) + _ROW_OVERHEAD * n
 
 
-def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """``F.broadcast(df)`` when its measured size fits the limit, else ``df``.
+def stage(df: DataFrame, name: str = "staged") -> DataFrame:
+    """``df`` written as Parquet under the shared work folder and read back.
 
-    The side is persisted first so that measuring it and joining it do not
-    compute it twice; lost cached blocks are recomputed from lineage.
+    Use it for rows that several later steps read: they are computed once, and a
+    lost executor costs a re-read instead of a recomputation.
     """
-    spark = df.sparkSession
-    limit = broadcast_limit(spark) if limit is None else limit
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """``df``, staged, with a broadcast hint when its measured size fits the limit."""
+    limit = broadcast_limit(df.sparkSession) if limit is None else limit
     if limit < 0:
         return df
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _, size = measured_size(df)
-    return F.broadcast(df) if size <= limit else df
+    df = stage(df, "join-side")
+    return F.broadcast(df) if measured_size(df)[1] <= limit else df

@@ -1,10 +1,8 @@
-"""Partition-count guards for CPU-heavy stages.
+"""Spreading the rows of a narrow scan over all cores.
 
-Parsing CSV lines costs far more CPU per byte than scanning them. When a
-scan yields fewer partitions than the cluster has cores (a few large Parquet
-row groups), the parse would run on a handful of cores; spreading the rows
-round-robin first gives every core a share. On a large input the scan
-already has more partitions than cores and nothing is added.
+Parsing CSV lines costs far more CPU per byte than scanning them. A table
+kept in a few large Parquet row groups would be parsed on a handful of cores,
+however small ``spark.sql.files.maxPartitionBytes`` is.
 """
 
 from __future__ import annotations
@@ -12,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """``df`` repartitioned to the default parallelism if it has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """A table as read, dealt over all cores if its scan has fewer splits.
+
+    Give it the plain read only: counting the splits of a scan runs no job.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -1,11 +1,14 @@
 """Versioned Parquet tables with all-or-nothing commits.
 
 Parquet has no in-place upsert, and overwriting a path while reading it
-fails. A versioned table therefore writes every new version to its own
-folder and only then records a commit entry that names it under ``_commits``.
+fails. A versioned table therefore writes the rows of every new version to a
+folder of their own and only then records a commit entry under ``_commits``.
 Readers take the newest committed version, so they see either the previous
 table or the new one, never a partial write; a failed write leaves an
 uncommitted folder that no reader looks at and no later write meets. One writer per table is assumed.
+
+A table with a key is dealt into buckets by a hash of it. A commit entry names the folder of each
+bucket, so an upsert writes only the buckets it touches and refers to the earlier folders of the others.
 """
 
 from __future__ import annotations
@@ -19,58 +22,77 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("version", T.IntegerType()),
-    T.StructField("meta", T.StringType()),
-    T.StructField("folder", T.StringType()),
-])
+from salesflow.plans.joins import broadcast_if_small, stage
+
+_BUCKET = "_bucket"
+_COMMIT_SCHEMA = "version int, meta string, columns string, folders map<string, string>"
 
 
 class VersionedTable:
-    """A table whose versions are Parquet folders under ``root``."""
+    """A table under ``root``; ``key`` deals its rows into ``buckets`` buckets, which must stay the same."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, key: str | None = None, buckets: int = 16):
         self.spark = spark
         self.root = root
+        self.key = key
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int") if key else F.lit(0)
 
-    def _commits(self) -> DataFrame | None:
+    def _commit(self, version: int | None = None):
+        """The commit entry of a version, or of the newest; None if there is none."""
         try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.root, "_commits"))
+            commits = self.spark.read.schema(_COMMIT_SCHEMA).json(os.path.join(self.root, "_commits"))
         except AnalysisException:
             return None
+        if version is not None:
+            commits = commits.filter(F.col("version") == version)
+        return commits.orderBy(F.desc("version")).first()
 
     def latest(self) -> tuple[int, dict] | None:
         """(version, metadata) of the newest commit, or None for a new table."""
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.desc("version")).select("version", "meta").first()
+        row = self._commit()
+        return row and (row["version"], json.loads(row["meta"]))
+
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """The folder, below the root, that holds each non-empty bucket of a version."""
+        row = self._commit(version)
         if row is None:
-            return None
-        return int(row["version"]), json.loads(row["meta"] or "{}")
-
-    def path(self, version: int) -> str:
-        """The folder of a committed version."""
-        commits = self._commits()
-        row = commits and commits.filter(F.col("version") == version).first()
-        if not row:
-            raise FileNotFoundError(f"no committed version {version} under {self.root}")
-        return os.path.join(self.root, row["folder"])
-
-    def read(self, version: int | None = None) -> DataFrame:
-        if version is None:
-            head = self.latest()
-            if head is None:
-                raise FileNotFoundError(f"no committed version under {self.root}")
-            version = head[0]
-        return self.spark.read.parquet(self.path(version))
-
-    def commit(self, df: DataFrame, meta: dict | None = None) -> int:
-        """Write ``df`` as the next version, then record the commit."""
+            raise FileNotFoundError(f"no committed version {version or ''} under {self.root}")
+        return {int(bucket): folder for bucket, folder in row["folders"].items()}
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The rows of a version (the newest by default), or of some of its buckets."""
+        folders = self.folders(version)
+        schema = T.StructType.fromJson(json.loads(self._commit(version)["columns"]))
+        paths = [os.path.join(self.root, folder, f"{_BUCKET}={b}") for b, folder in folders.items()
+                 if buckets is None or b in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, df: DataFrame, meta: dict | None = None, kept: dict[int, str] | None = None) -> int:
+        """Write ``df`` as the next version, beside the ``kept`` folders of other buckets, then record the commit."""
         head = self.latest()
         version = 1 if head is None else head[0] + 1
         folder = f"v={version:06d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(os.path.join(self.root, folder))
-        entry = self.spark.createDataFrame([(version, json.dumps(meta or {}), folder)], _COMMIT_SCHEMA)
+        path = os.path.join(self.root, folder)
+        rows = df.withColumn(_BUCKET, self.bucket)
+        if self.key:
+            rows = rows.hint("rebalance", _BUCKET)
+        rows.write.mode("errorifexists").partitionBy(_BUCKET).parquet(path)
+        schema = T.StructType([*df.schema.fields, T.StructField(_BUCKET, T.IntegerType())])
+        written = self.spark.read.schema(schema).parquet(path).select(_BUCKET).distinct().collect()
+        folders = {str(b): f for b, f in {**(kept or {}), **{r[0]: folder for r in written}}.items()}
+        entry = self.spark.createDataFrame(
+            [(version, json.dumps(meta or {}), df.schema.json(), folders)], _COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").json(os.path.join(self.root, "_commits"))
         return version
+
+    def upsert(self, rows: DataFrame, meta: dict | None = None) -> int:
+        """Replace or add rows by key (unique in ``rows``); buckets without any of them are not rewritten."""
+        folders = self.folders()
+        rows = stage(rows, "upsert")
+        touched = [r[0] for r in rows.select(self.bucket).distinct().collect()]
+        old = self.read(buckets=touched)
+        others = old.join(broadcast_if_small(rows.select(self.key)), self.key, "left_anti")
+        kept = {b: folder for b, folder in folders.items() if b not in touched}
+        return self.commit(others.select(*old.columns).unionByName(rows.select(*old.columns)), meta, kept)

@@ -22,10 +22,19 @@ def header_text(value: str = "value"):
     return F.regexp_replace(drop_trailing_cr(value), r"^\x{FEFF}", "")
 
 
-def file_dialects(lines: DataFrame, candidates: list[str] = DELIMITERS) -> DataFrame:
+def without_padding(value: str, delimiter: str = "delimiter"):
+    """A line without its trailing run of those of ',' and ';' that are not its file's delimiter."""
+    padding = F.when(F.col(delimiter) == ",", ";").when(F.col(delimiter) == ";", ",").otherwise(",;")
+    return F.rtrim(F.col(value), padding)
+
+
+def file_dialects(lines: DataFrame, candidates: list[str] = DELIMITERS, repair: bool = False) -> DataFrame:
     """Dialect of every eligible file that has a line 1, with working columns.
 
-    Columns: feed, source_file, delimiter, field_regex (the pattern that splits
+    With ``repair``, separators that pad the end of line 1 neither decide the
+    delimiter nor add columns.
+
+    Columns: feed, source_file, header_text, delimiter, field_regex (the pattern that splits
     its lines), raw_header (fields as split, before
     trimming), header (trimmed, lower-cased), width, and ``pos_<column>``,
     the 1-based first header position of each required column (0 if absent).
@@ -34,9 +43,11 @@ def file_dialects(lines: DataFrame, candidates: list[str] = DELIMITERS) -> DataF
         lines.filter((F.col("line_no") == 1) & eligible_csv("source_file"))
         .select("feed", "source_file", header_text().alias("header_text"))
     )
-    delimiter = F.coalesce(*[F.when(F.col("header_text").contains(d), F.lit(d)) for d in candidates],
-                           F.lit(candidates[0]))
+    telling = F.rtrim(F.col("header_text"), F.lit(",;")) if repair else F.col("header_text")
+    delimiter = F.coalesce(*[F.when(telling.contains(d), F.lit(d)) for d in candidates], F.lit(candidates[0]))
     with_delim = heads.withColumn("delimiter", delimiter)
+    if repair:
+        with_delim = with_delim.withColumn("header_text", without_padding("header_text"))
     split = with_delim.withColumn(
         "_split", F.transform(split_fields("header_text", "delimiter", candidates), unquote)
     )
@@ -44,7 +55,7 @@ def file_dialects(lines: DataFrame, candidates: list[str] = DELIMITERS) -> DataF
         "raw_header", F.when(F.size("_split") == 0, F.array(F.lit(""))).otherwise(F.col("_split"))
     )
     out = raw.select(
-        "feed", "source_file", "delimiter", pattern_for("delimiter", candidates).alias("field_regex"), "raw_header",
+        "feed", "source_file", "header_text", "delimiter", pattern_for("delimiter", candidates).alias("field_regex"), "raw_header",
         F.transform("raw_header", lambda x: F.lower(strip_ws(x))).alias("header"),
     ).withColumn("width", F.size("header"))
     return out.select(

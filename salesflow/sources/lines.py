@@ -15,31 +15,32 @@ from pyspark.sql import functions as F
 from salesflow.functions.csv import DELIMITERS, split_with_pattern, unquote
 from salesflow.functions.text import drop_trailing_cr, is_blank, with_computed
 from salesflow.plans.joins import broadcast_if_small
-from salesflow.plans.partitioning import spread_if_narrow
-from salesflow.sources.dialects import REQUIRED_COLUMNS, file_dialects
+from salesflow.sources.dialects import REQUIRED_COLUMNS, file_dialects, without_padding
 from salesflow.sources.landing import eligible_csv
 
 
 def split_lines(lines: DataFrame, dialects: DataFrame | None = None,
-                candidates: list[str] = DELIMITERS, broadcast: bool = True) -> DataFrame:
+                candidates: list[str] = DELIMITERS, broadcast: bool = True, repair: bool = False) -> DataFrame:
     """Every data line of an eligible file with a header, split by its dialect.
 
     Columns: feed, source_file, line_no, value (one trailing CR removed),
-    blank, overlong (more fields than the header), and the six required
-    columns as text (null where the file has no such column or the line is
-    short).
+    blank, overlong (more fields than the header), expected_fields and
+    found_fields (their numbers), and the six required columns as text (null
+    where the file has no such column or the line is short). With ``repair``,
+    lines first lose the separators that pad their end; given dialects must be
+    repaired ones too.
     """
     if dialects is None:
-        dialects = file_dialects(lines, candidates)
+        dialects = file_dialects(lines, candidates, repair)
     side = dialects.select("source_file", "delimiter", "field_regex", "width",
                            *[f"pos_{c}" for c in REQUIRED_COLUMNS])
     if broadcast:
         side = broadcast_if_small(side)
-    data = spread_if_narrow(
-        lines.filter((F.col("line_no") > 1) & eligible_csv("source_file"))
-        .select("feed", "source_file", "line_no", "value")
-    ).select("feed", "source_file", "line_no", drop_trailing_cr("value").alias("value"))
+    data = lines.filter((F.col("line_no") > 1) & eligible_csv("source_file")) \
+        .select("feed", "source_file", "line_no", drop_trailing_cr("value").alias("value"))
     joined = data.join(side, "source_file")
+    if repair:
+        joined = joined.withColumn("value", without_padding("value"))
     with_fields = with_computed(
         joined, blank=is_blank("value"), fields=split_with_pattern("value", "delimiter", "field_regex")
     )
@@ -49,11 +50,12 @@ def split_lines(lines: DataFrame, dialects: DataFrame | None = None,
     ]
     picked = with_fields.select(
         "feed", "source_file", "line_no", "value", "blank",
-        (F.size("fields") > F.col("width")).alias("overlong"),
+        F.col("width").alias("expected_fields"), F.size("fields").alias("found_fields"),
         *raw,
     )
     return picked.select(
-        "feed", "source_file", "line_no", "value", "blank", "overlong",
+        "feed", "source_file", "line_no", "value", "blank",
+        (F.col("found_fields") > F.col("expected_fields")).alias("overlong"), "expected_fields", "found_fields",
         *[unquote(F.col(f"_f_{c}")).alias(c) for c in REQUIRED_COLUMNS],
     )
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.plans.joins import broadcast_if_small
+
 
 def landing_name(feed: Column | str = "feed", received_at: Column | str = "received_at") -> Column:
     """'<feed or unassigned>/sales_data_<yyyy-MM-dd>.csv'."""
@@ -58,6 +60,28 @@ def land_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def landing_with_uploads(landing_files: DataFrame, lines: DataFrame, uploads: DataFrame,
+                         path: str) -> tuple[DataFrame, DataFrame]:
+    """(files, lines) of the landing area after all uploads have landed, their part stored under ``path``.
+
+    An upload replaces the whole file of the same name; one with an empty body leaves an empty file.
+    """
+    spark = uploads.sparkSession
+    latest = latest_uploads(uploads)
+    latest.select(
+        F.col("source_file").alias("path"), F.substring_index("source_file", "/sales_data_", 1).alias("feed"),
+        F.octet_length("body").cast("bigint").alias("size_bytes"), F.col("received_at").alias("modified_at"),
+    ).write.parquet(f"{path}/files")
+    landed = land_uploads(uploads)
+    landed.select(F.substring_index("source_file", "/sales_data_", 1).alias("feed"), "source_file", "line_no", "value") \
+        .write.parquet(f"{path}/lines")
+    new_files, new_lines = spark.read.parquet(f"{path}/files"), spark.read.parquet(f"{path}/lines")
+    names = broadcast_if_small(new_files.select("path"))
+    files = landing_files.join(names, "path", "left_anti").select(*new_files.columns).unionByName(new_files)
+    kept = lines.join(names.withColumnRenamed("path", "source_file"), "source_file", "left_anti")
+    return files, kept.select(*new_lines.columns).unionByName(new_lines)
+
+
 def overwritten_uploads(uploads: DataFrame) -> DataFrame:
     """Uploads replaced by a later upload of the same sender and day.
 

@@ -48,23 +48,33 @@ def unquote(f: str | None) -> str | None:
     return f
 
 
-def dialect(line1: str):
+def dialect(line1: str, delimiter: str | None = None):
     text = strip_cr(line1)
     if text.startswith("﻿"):
         text = text[1:]
-    d = next((c for c in DELIMITERS if c in text), ",")
+    d = delimiter or next((c for c in DELIMITERS if c in text), ",")
     raw = [unquote(f) for f in split_quoted(text, d)]
     header = [f.strip().lower() for f in raw]
     return d, raw, header
 
 
-def parse_lines(files: dict[str, dict[int, str]]):
+def repair(files: dict[str, dict[int, str]]):
+    """Files without the separators that pad their lines, and each file's delimiter."""
+    repaired, delimiters = {}, {}
+    for sf, lines in files.items():
+        if 1 in lines:
+            d = delimiters[sf] = dialect(strip_cr(lines[1]).rstrip(",;"))[0]
+            repaired[sf] = {no: strip_cr(v).rstrip(",;".replace(d, "")) for no, v in lines.items()}
+    return repaired, delimiters
+
+
+def parse_lines(files: dict[str, dict[int, str]], delimiters: dict[str, str] | None = None):
     """{source_file: {line_no: value}} -> (dialects, parsed rows, over-long rejects)."""
     dialects, parsed, rejects = {}, [], []
     for sf, lines in files.items():
         if not eligible(sf) or 1 not in lines:
             continue
-        d, raw, header = dialect(lines[1])
+        d, raw, header = dialect(lines[1], (delimiters or {}).get(sf))
         dialects[sf] = (d, header, len(header))
         pos = {c: (header.index(c) if c in header else None) for c in REQUIRED}
         for no, value in lines.items():
@@ -161,6 +171,15 @@ def clean_rows(parsed: list[dict], as_of: dt.datetime) -> list[dict]:
     return out
 
 
+def file_date(sf):
+    for m in re.finditer(r"sales_data_([0-9]{4})-([0-9]{2})-([0-9]{2})", sf):
+        try:
+            return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
+        except ValueError:
+            continue
+    return None
+
+
 def delivery_key(r: dict):
     sf = r["source_file"]
     return (sf.rsplit("/", 1)[-1].encode(), sf.encode(), r["line_no"])

@@ -66,11 +66,11 @@ def _stream_tables(spark, folder, root, stop_before=None):
     streams.start_monthly(monthly, wh.orders.read())
     commits, commit = [], VersionedTable.commit
 
-    def stopping(self, df, meta=None):
+    def stopping(self, *args):
         commits.append(self.root)
         if len(commits) == stop_before:
             raise RuntimeError("stopped")
-        return commit(self, df, meta)
+        return commit(self, *args)
 
     def run():
         streams.ingest_landing_stream(spark, wh, streams.read_stream(spark, folder, "landed_lines"), AS_OF,

@@ -1,6 +1,5 @@
 import datetime as dt
 import os
-import re
 from decimal import Decimal
 
 import brute_force as bf
@@ -103,15 +102,6 @@ def test_conflicting_order_versions(spark, folder):
     assert got == want
 
 
-def _file_date(sf):
-    for m in re.finditer(r"sales_data_([0-9]{4})-([0-9]{2})-([0-9]{2})", sf):
-        try:
-            return dt.date(int(m.group(1)), int(m.group(2)), int(m.group(3)))
-        except ValueError:
-            continue
-    return None
-
-
 def _rev(r):
     if r["quantity"] is None or r["price"] is None:
         return Decimal(0)
@@ -123,10 +113,10 @@ def test_daily_load_snapshots(spark, folder):
     dialects, parsed, _ = bf.parse_lines(files)
     rows = bf.clean_rows(parsed, AS_OF)
     stored = _typed_stored(spark, folder)
-    days = sorted({d for d in (_file_date(sf) for sf in dialects) if d is not None})
+    days = sorted({d for d in (bf.file_date(sf) for sf in dialects) if d is not None})
     want = {}
     for d in days:
-        batch = bf.dedup([r for r in rows if (fd := _file_date(r["source_file"])) is not None and fd <= d])
+        batch = bf.dedup([r for r in rows if (fd := bf.file_date(r["source_file"])) is not None and fd <= d])
         table = dict(stored)
         table.update(batch)
         total = sum((_rev(r) for r in table.values()), Decimal(0))
