@@ -2,8 +2,8 @@
 
 Every landed file has its own delimiter, so one ``spark.read.csv`` call cannot
 read them all. Instead each line is split with ``regexp_extract_all``: a
-field is a run of characters that are neither the delimiter nor a double
-quote, or a double-quoted span (which may hold delimiters). The line is
+field that starts with a double quote runs to its closing quote and may hold
+delimiters; in any other field a double quote is plain text. The line is
 prefixed with the delimiter so that every field is matched together with the
 delimiter before it, which keeps empty leading and trailing fields.
 Possessive quantifiers keep the regex engine from backtracking or recursing
@@ -29,12 +29,12 @@ def _hex(ch: str) -> str:
 def field_pattern(delimiter: str) -> str:
     """Regex whose group 1 is one field, preceded by the delimiter."""
     d = _hex(delimiter)
-    return f'(?:{d})((?:[^{d}"]++|"[^"]*+(?:"|$))*+)'
+    return f'(?:{d})("[^"]*+(?:""[^"]*+)*+(?:"[^{d}]*+|$)|[^{d}]*+)'
 
 
 def split_fields(value: Column | str, delimiter: Column | str,
                  candidates: list[str] = DELIMITERS) -> Column:
-    """``array<string>`` of raw fields (quotes kept), split outside quotes.
+    """``array<string>`` of raw fields (quotes kept), split outside quoted fields.
 
     ``delimiter`` is a per-row column whose values come from ``candidates``;
     each candidate has its own constant pattern, so patterns compile once.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.operators.reports import sales_view
+from salesflow.operators.reports import sales_view, total
 
 # Relative standard deviation of the distinct-count sketch (about 1 %).
 DISTINCT_RSD = 0.01
@@ -28,19 +28,21 @@ def approx_distinct_customers_by_month(sales: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_products_by_quantity(sales: DataFrame, k: int = 20) -> DataFrame:
-    """The k products with the most units, ranked by their total.
+def approx_top_products_by_quantity(sales: DataFrame, k: int = 20, share: float = 0.01) -> DataFrame:
+    """The k products with the most units, and every other one above ``share`` of all units moved.
 
     Per-product totals are summed partially on every partition, so the shuffle
     carries one row per product and partition; the totals are exact, which
-    bounds the error of every estimate at zero.
+    bounds the error of every estimate at zero. Fewer than ``1 / share``
+    products can be above the share, so the ranking sorts a bounded number of rows.
     """
-    v = sales_view(sales).filter(F.col("product_id").isNotNull())
-    totals = v.groupBy("product_id").agg(F.sum("quantity").alias("estimate"))
-    order = [F.desc_nulls_last("estimate"), F.asc("product_id")]
-    top = totals.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-                      "product_id", F.col("estimate").cast("double").alias("estimate"))
+    v = sales_view(sales)
+    moved = v.select(F.sum(F.abs("quantity"))).scalar()
+    totals = v.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(total("quantity").alias("estimate"))
+    order = [F.desc("estimate"), F.asc("product_id")]
+    top = totals.filter(F.col("estimate").isNotNull()).orderBy(*order).limit(max(k, int(1 / share)))
+    ranked = top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "product_id", "estimate")
+    return ranked.filter((F.col("rank") <= k) | (F.col("estimate") > share * moved))
 
 
 def approx_order_value_quantiles(sales: DataFrame) -> DataFrame:

@@ -19,12 +19,12 @@ STAGES = ["ExtractData", "TransformData", "LoadData"]
 
 
 def markers(ledger: DataFrame) -> DataFrame:
-    """Ledger rows with ``stage`` (text before the first '_') and ``path`` (after it)."""
+    """Ledger rows with ``stage`` (text before the first '_') and ``path`` (after it, or empty)."""
     has_sep = F.instr("task_name", "_") > 0
     return ledger.select(
         "task_name", "completed_at",
         F.when(has_sep, F.regexp_extract("task_name", r"^([^_]*)_", 1)).otherwise(F.col("task_name")).alias("stage"),
-        F.when(has_sep, F.regexp_extract("task_name", r"(?s)^[^_]*_(.*)$", 1)).alias("path"),
+        F.when(has_sep, F.regexp_extract("task_name", r"(?s)^[^_]*_(.*)$", 1)).otherwise("").alias("path"),
     )
 
 
@@ -120,7 +120,7 @@ WITH m AS (
   SELECT task_name,
          CASE WHEN strpos(task_name, '_') > 0 THEN substr(task_name, 1, strpos(task_name, '_') - 1)
               ELSE task_name END AS stage,
-         CASE WHEN strpos(task_name, '_') > 0 THEN substr(task_name, strpos(task_name, '_') + 1) END AS path
+         CASE WHEN strpos(task_name, '_') > 0 THEN substr(task_name, strpos(task_name, '_') + 1) ELSE '' END AS path
   FROM task_ledger),
   c AS (
   SELECT m.*,

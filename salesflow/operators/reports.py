@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesflow.functions.dates import month_label, month_of_text, stored_order_date
+from salesflow.plans.joins import stage
 
 # Section numbers, titles and the report each section holds, in dashboard order.
 SECTIONS = [
@@ -155,12 +156,13 @@ def report_bundle(sales: DataFrame, k: int = 5) -> DataFrame:
     """All five dashboard reports in one table: section, title, rank, key, value.
 
     One scan: a grouping-sets aggregation computes customer, product and
-    month totals together; each section reads that one shuffle output.
+    month totals together. They are written once, and each section reads its own.
     """
     v = sales_view(sales)
     agg = v.groupingSets([["customer_id"], ["product_id"], ["month"]], "customer_id", "product_id", "month").agg(
         total("revenue").alias("rev"), total("quantity").alias("qty"), F.grouping_id().alias("gid")
     )
+    agg = stage(agg, "report-totals")
     # grouping_id bits follow (customer_id, product_id, month): a set keeps its own column.
     customers = agg.filter(F.col("gid") == 3).select("customer_id", "rev", "qty")
     products = agg.filter(F.col("gid") == 5).select("product_id", "rev", "qty")

@@ -29,6 +29,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesflow.operators.clean import CLEAN_COLUMNS
 from salesflow.operators.ledger import record_processed_files, restart_pending_files
@@ -65,6 +66,16 @@ class Warehouse:
     def folder(self, name: str) -> str:
         return os.path.join(self.root, name)
 
+    def record(self, rows: DataFrame, name: str, run_id: str) -> DataFrame:
+        """Add a run's rows to the table ``name``, in place of any the run wrote before, and return them.
+
+        Runs may have columns of their own; readers of the whole table merge the schemas.
+        """
+        (rows.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(self.folder(name)))
+        schema = T.StructType([*rows.schema.fields, T.StructField("run_id", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self.folder(name)).filter(F.col("run_id") == run_id).drop("run_id")
+
     def create_tables(self, stored: DataFrame | None = None, ledger: DataFrame | None = None) -> None:
         """Create the order table and ledger if absent; existing ones are untouched."""
         if self.orders.latest() is None:
@@ -123,14 +134,10 @@ def load_lines(spark: SparkSession, wh: Warehouse, lines: DataFrame, files: Data
     orders = wh.orders.read(version - 1 if committed else version)
     dialects, outcomes = stage_outcomes(spark, lines, as_of, os.path.join(wh.folder("staging"), uuid.uuid4().hex), repair)
 
-    def write(df: DataFrame, name: str) -> None:
-        (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id").parquet(wh.folder(name)))
-
-    write(rejects_of(outcomes), "rejects")
+    wh.record(rejects_of(outcomes), "rejects", run_id)
     clean = outcomes.filter(F.col("kept") & F.col("has_keys")).select(*CLEAN_COLUMNS)
-    write(upsert_audit_log(orders, clean), "audit")
-    write(file_metrics(dialects, outcomes).select(*METRIC_COLUMNS), "ingest_metrics")
+    wh.record(upsert_audit_log(orders, clean), "audit", run_id)
+    wh.record(file_metrics(dialects, outcomes).select(*METRIC_COLUMNS), "ingest_metrics", run_id)
 
     meta = {"run_id": run_id, **(meta or {})}
     if not committed:

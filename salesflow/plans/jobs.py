@@ -2,14 +2,17 @@
 
 ``folder`` holds the landing tables (``landed_lines``, ``landing_files``,
 ``task_ledger``, ``stored_orders``, ``upload_bodies``) as Parquet. Jobs that
-depend on the run time use ``AS_OF``; jobs that write put their output in a
-fresh folder under the session's shared work folder and return what they
-wrote, read back.
+depend on the run time use ``AS_OF``; jobs that write return what they wrote,
+read back. Order tables, ledgers, rejects, audit rows and metrics go to the
+warehouse folder named by ``spark.salesflow.warehouse``, where they last from
+run to run. Without that setting, and for exports, each call writes to a fresh
+folder under the session's shared work folder.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +57,21 @@ def _typed(spark, folder):
     return stored.typed_order_table(_stored(spark, folder))
 
 
+def _warehouse(spark, name):
+    """The lasting warehouse of the session, or a new one for the job ``name``."""
+    return ingest_plan.Warehouse(spark, spark.conf.get("spark.salesflow.warehouse", None) or new_run_dir(spark, name))
+
+
+def _warehouse_with_tables(spark, folder, name):
+    wh = _warehouse(spark, name)
+    wh.create_tables(_stored(spark, folder), _t(spark, folder, "task_ledger"))
+    return wh
+
+
+def _run_id():
+    return f"run-{uuid.uuid4().hex}"
+
+
 def _pending_rows(spark, folder):
     """Cleaned rows of the files the ledger still lists as pending."""
     pending = ledger.restart_pending_files(_t(spark, folder, "landing_files"), _t(spark, folder, "task_ledger"))
@@ -81,10 +99,8 @@ def parse_order_lines(spark, folder):
 
 
 def reject_overlong_lines(spark, folder):
-    out = line_source.reject_overlong_lines(_lines(spark, folder))
-    path = os.path.join(new_run_dir(spark, "rejects"), "rejects")
-    out.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    rejects = line_source.reject_overlong_lines(_lines(spark, folder))
+    return _warehouse(spark, "rejects").record(rejects, "rejects", _run_id())
 
 
 def clean_order_ids(spark, folder):
@@ -100,10 +116,7 @@ def parse_order_dates(spark, folder):
 
 
 def rows_missing_keys(spark, folder):
-    out = clean.rows_missing_keys(_parsed(spark, folder))
-    path = os.path.join(new_run_dir(spark, "rejects"), "rejects")
-    out.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return _warehouse(spark, "rejects").record(clean.rows_missing_keys(_parsed(spark, folder)), "rejects", _run_id())
 
 
 def reject_samples_by_reason(spark, folder):
@@ -137,8 +150,8 @@ def restart_pending_files(spark, folder):
 
 
 def record_processed_files(spark, folder):
-    pending = restart_pending_files(spark, folder)
-    return ledger.record_processed_files(_t(spark, folder, "task_ledger"), pending, AS_OF)
+    """The ledger after loading every pending file; markers follow the commit of the orders they vouch for."""
+    return _ingested(spark, folder).ledger.read()
 
 
 def pending_backlog_by_feed(spark, folder):
@@ -189,9 +202,7 @@ def upsert_orders(spark, folder):
 
 def upsert_audit_log(spark, folder):
     audit = merge.upsert_audit_log(_stored(spark, folder), _pending_rows(spark, folder))
-    path = os.path.join(new_run_dir(spark, "audit"), "audit")
-    audit.drop("final").write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return _warehouse(spark, "audit").record(audit, "audit", _run_id()).drop("final")
 
 
 def upsert_change_summary(spark, folder):
@@ -206,9 +217,7 @@ def typed_order_table(spark, folder):
 
 def file_ingest_metrics(spark, folder):
     out = profiles.file_ingest_metrics(_lines(spark, folder), AS_OF).select(*profiles.METRIC_COLUMNS)
-    path = os.path.join(new_run_dir(spark, "metrics"), "ingest_metrics")
-    out.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _warehouse_with_tables(spark, folder, "metrics").record(out, "ingest_metrics", _run_id())
 
 
 def reject_rate_by_feed(spark, folder):
@@ -334,16 +343,14 @@ def approx_order_value_quantiles(spark, folder):
 
 # Whole jobs ----------------------------------------------------------------
 
-def _warehouse(spark, folder, name):
-    wh = ingest_plan.Warehouse(spark, new_run_dir(spark, name))
-    wh.create_tables(_stored(spark, folder), _t(spark, folder, "task_ledger"))
+def _ingested(spark, folder):
+    wh = _warehouse_with_tables(spark, folder, "ingest")
+    ingest_plan.ingest(spark, wh, _t(spark, folder, "landing_files"), _lines(spark, folder), AS_OF)
     return wh
 
 
 def ingest_landing_batch(spark, folder):
-    wh = _warehouse(spark, folder, "ingest")
-    ingest_plan.ingest(spark, wh, _t(spark, folder, "landing_files"), _lines(spark, folder), AS_OF)
-    return wh.orders.read()
+    return _ingested(spark, folder).orders.read()
 
 
 def rebuild_orders_from_landing(spark, folder):
@@ -358,10 +365,10 @@ def rebuild_with_repair(spark, folder):
 
 
 def ingest_uploads(spark, folder):
-    wh = _warehouse(spark, folder, "ingest")
+    wh = _warehouse_with_tables(spark, folder, "ingest")
     files, lines = uploads.landing_with_uploads(
         _t(spark, folder, "landing_files"), _lines(spark, folder), _t(spark, folder, "upload_bodies"),
-        wh.folder("landing"))
+        new_run_dir(spark, "landing"))
     ingest_plan.ingest(spark, wh, files, lines, AS_OF)
     return wh.orders.read()
 

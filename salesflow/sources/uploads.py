@@ -34,24 +34,23 @@ def body_lines(body: Column | str) -> Column:
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
-    """The winning upload per landing name: latest received_at, then upload_id."""
-    keyed = uploads.select(
-        landing_name().alias("source_file"),
-        F.struct("received_at", "upload_id", "body").alias("u"),
-    )
-    return (
-        keyed.groupBy("source_file").agg(F.max("u").alias("u"))
-        .select("source_file", "u.received_at", "u.upload_id", "u.body")
-    )
+    """The winning upload per landing name: latest received_at, then upload_id.
 
+    Winners are chosen by id; only their bodies are shuffled, to drop requests recorded twice.
+    """
+    named = uploads.select(landing_name().alias("source_file"), "received_at", "upload_id", "body")
+    winners = named.groupBy("source_file").agg(F.max(F.struct("received_at", "upload_id")).alias("u")) \
+        .select("u.upload_id")
+    return named.join(winners, "upload_id", "left_semi").dropDuplicates(["upload_id"]) \
+        .select("source_file", "received_at", "upload_id", "body")
 
-def land_uploads(uploads: DataFrame) -> DataFrame:
-    """Lines of the latest upload per landing name.
+
+def upload_lines(latest: DataFrame) -> DataFrame:
+    """Lines of uploads that have a landing name.
 
     Columns: source_file, line_no (from 1), value (unchanged text), upload_id,
     plus receive_date for partitioned writes.
     """
-    latest = latest_uploads(uploads)
     return latest.select(
         "source_file", "upload_id", F.to_date("received_at").alias("receive_date"),
         F.posexplode(body_lines("body")).alias("p", "value"),
@@ -60,6 +59,11 @@ def land_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def land_uploads(uploads: DataFrame) -> DataFrame:
+    """Lines of the latest upload per landing name."""
+    return upload_lines(latest_uploads(uploads))
+
+
 def landing_with_uploads(landing_files: DataFrame, lines: DataFrame, uploads: DataFrame,
                          path: str) -> tuple[DataFrame, DataFrame]:
     """(files, lines) of the landing area after all uploads have landed, their part stored under ``path``.

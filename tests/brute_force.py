@@ -28,18 +28,19 @@ def strip_cr(s: str) -> str:
 
 
 def split_quoted(text: str, d: str) -> list[str]:
-    fields, cur, quoted = [], [], False
-    for ch in text:
-        if ch == '"':
-            quoted = not quoted
-            cur.append(ch)
-        elif ch == d and not quoted:
-            fields.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    fields.append("".join(cur))
-    return fields
+    """Fields between delimiters; only a quote at a field's start hides delimiters, up to the closing quote."""
+    fields, start = [], 0
+    while True:
+        at = start
+        if text[start:start + 1] == '"':
+            at += 1
+            while at < len(text) and (text[at] != '"' or text[at:at + 2] == '""'):
+                at += 2 if text[at] == '"' else 1
+        end = text.find(d, at)
+        if end < 0:
+            return [*fields, text[start:]]
+        fields.append(text[start:end])
+        start = end + 1
 
 
 def unquote(f: str | None) -> str | None:

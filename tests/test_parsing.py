@@ -61,6 +61,12 @@ def test_short_long_blank_and_quoted_lines(spark):
     assert rejected == {5: "1,2,3,4", 6: "1,2,3,"}
 
 
+def test_only_a_leading_quote_hides_delimiters(spark):
+    df = lines_df(spark, {"f/a.csv": ["order_id,customer_id,product_id", '5 "a,b",c', '"a,""b",c"d,"e']})
+    parsed = {r.line_no: (r.order_id, r.customer_id, r.product_id) for r in lines.parse_order_lines(df).collect()}
+    assert parsed == {2: ('5 "a', 'b"', "c"), 3: ('a,"b', 'c"d', '"e')}
+
+
 def test_missing_columns_and_keys(spark):
     # Made-up deliveries: one without customer_id, one with padded tokens.
     df = lines_df(spark, {
