@@ -2,6 +2,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import brute_force as bf
 import pyarrow.parquet as pq
 import pytest
 
@@ -132,9 +133,15 @@ def test_streams_match_batch_over_several_micro_batches(spark, sf01, scratch):
     wh.create_tables(read_table(spark, sf01, "stored_orders"))
     orders = streams.ingest_landing_stream(spark, wh, streams.read_stream(spark, src, "landed_lines", max_files=1),
                                            AS_OF, os.path.join(scratch, "ic"))
-    batch_rebuilt = {r.order_id for r in jobs.dedup_last_wins(spark, sf01).collect()} | \
-        {r.order_id for r in read_table(spark, sf01, "stored_orders").collect()}
-    assert {r.order_id for r in orders.collect()} == batch_rebuilt
+    files: dict[str, dict[int, str]] = {}
+    for r in read_table(spark, sf01, "landed_lines").collect():
+        files.setdefault(r.source_file, {})[r.line_no] = r.value
+    want = {r.order_id: r.asDict() for r in jobs.typed_order_table(spark, sf01).collect()}
+    for part in range(4):
+        arrived = {name: files[name] for name in sorted(files)[part::4]}
+        want |= bf.dedup(bf.clean_rows(bf.parse_lines(arrived)[1], AS_OF))
+    got = orders.collect()
+    assert len(got) == len(want) and all(r[c] == want[r.order_id][c] for r in got for c in orders.columns)
 
 
 def test_land_uploads_matches_brute_force_and_stream(spark, data_dir, scratch):
