@@ -22,13 +22,18 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 PATTERN = re.compile(
     r"(?P<email>[A-Za-z0-9][\w.+-]*@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>\b[0-9a-fA-F]{32,128}\b)"
-    r"|(?P<date>(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w/-]))"
+    r"|(?P<date>(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?:(?=[Tt]\d\d)|(?![\w/-])))"
     r"|(?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w))"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\w)"
     r"|(?<!\w)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\w))"
     r"|(?P<social>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))"
-    r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))")
+    r"|(?P<card>(?<!\w)(?<![^\W\d]-)\d(?:[ -]?\d){12,18}(?![\w-]))")
+
+#: How cards are written. Where a longer run of digits is no card, only such a part of it is taken for one.
+CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}|\d{4}(?:[ -]\d{3}){3}"
+                  r"|\d(?:[ -]\d){12,18}")
+GROUP = re.compile(r"[^\W_]+")
 
 
 def luhn_digit(body: str) -> int:
@@ -146,22 +151,41 @@ class Pseudonyms:
         name, _, domain = text.partition("@")
         return f"{f.spell(name.lower(), self.LOWER_ALNUM, kind)}@{domain}"
 
+    def remembered(self, kind: str, text: str) -> str | None:
+        if (kind, text) not in self.known:
+            if len(self.known) > 100_000:
+                self.known.clear()
+            self.known[kind, text] = self.value(kind, text)
+        return self.known[kind, text]
+
+    def longest(self, match: re.Match) -> tuple[int, str] | None:
+        """End and pseudonym of the longest valid value that starts the match and ends with one of its groups."""
+        kind, start = match.lastgroup, match.start()
+        new = self.remembered(kind, match[0])
+        if new is not None or kind not in ("card", "iban", "phone"):
+            return None if new is None else (match.end(), new)
+        for end in [m.end() for m in GROUP.finditer(match[0])][-2::-1]:
+            part = PATTERN.fullmatch(match[0], 0, end)
+            if part and part.lastgroup == kind and (kind != "card" or CARD.fullmatch(part[0])):
+                new = self.remembered(kind, part[0])
+                if new is not None:
+                    return start + end, new
+        return None
+
     def replace(self, text: str) -> tuple[str, dict[str, int]]:
         kinds: dict[str, int] = {}
-
-        def one(match: re.Match) -> str:
-            kind, found = match.lastgroup, match[0]
-            if (kind, found) not in self.known:
-                if len(self.known) > 100_000:
-                    self.known.clear()
-                self.known[kind, found] = self.value(kind, found)
-            new = self.known[kind, found]
-            if new is None:
-                return found
-            kinds[kind] = kinds.get(kind, 0) + 1
-            return new
-
-        return PATTERN.sub(one, text), kinds
+        out, done, at = [], 0, 0
+        while match := PATTERN.search(text, at):
+            found = self.longest(match)
+            if found is None:
+                # Another value may start at any later group of the match.
+                at = GROUP.search(text, match.start()).end()
+                continue
+            at, new = found
+            out += text[done:match.start()], new
+            done = at
+            kinds[match.lastgroup] = kinds.get(match.lastgroup, 0) + 1
+        return "".join([*out, text[done:]]), kinds
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:

@@ -262,6 +262,19 @@ def test_pseudonyms_keep_formats_and_links():
         assert names.replace(plain) == (plain, {})
 
 
+def test_values_are_found_beside_other_groups():
+    # Invented numbers with valid check digits.
+    card, iban = "4929 3483 8514 6306", "ES91 2100 0418 4502 0005 1332"
+    names = pseudonyms.Pseudonyms(b"key")
+    new_card, new_iban, new_day = (names.replace(x)[0] for x in (card, iban, "2024-01-05"))
+    for text, expected in (
+            (f"{card} 124", f"{new_card} 124"), (f"{card} 12/27", f"{new_card} 12/27"), (f"12345 {card}", f"12345 {new_card}"),
+            (f"123-{card.replace(' ', '-')}", f"123-{new_card.replace(' ', '-')}"), (f"{iban} BIC", f"{new_iban} BIC"),
+            (f"AB12 {iban} BIC CODE", f"AB12 {new_iban} BIC CODE"), ("2024-01-05T10:00", f"{new_day}T10:00")):
+        assert names.replace(text)[0] == expected
+    assert names.replace("10 20 30 40 50 60 70 81")[0] == "10 20 30 40 50 60 70 81"
+
+
 def test_feistel_is_a_permutation():
     f = pseudonyms.Feistel(b"key")
     for bound in (1, 2, 10, 97, 1000):
