@@ -45,18 +45,18 @@ def anchored_paths(words: list[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
         return
     codes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     anchors = rolled(codes, ANCHOR_WORDS)
-    windows = (rolled(codes, WINDOW_WORDS) >> np.uint64(32)).astype(np.uint32)
+    windows = rolled(codes, WINDOW_WORDS)
     at = np.lib.stride_tricks.sliding_window_view(anchors, SPAN).argmin(axis=1) + np.arange(len(windows))
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     ends = np.r_[first[1:], len(windows)]
     packed = windows.tobytes()
     for anchor, a, b in zip(anchors[at[first]].view(np.int64).tolist(), first.tolist(), ends.tolist()):
-        yield anchor, a, b - a, packed[4 * a:4 * b]
+        yield anchor, a, b - a, packed[8 * a:8 * b]
 
 
 def mark_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Windows met before, as (doc_id, first window * 2^SPAN + mask); rows come by anchor, then place."""
-    last, seen = None, np.empty(0, np.uint32)
+    last, seen = None, np.empty(0, np.uint64)
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -64,13 +64,16 @@ def mark_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column = batch.column(4)
         settled = column.is_null().to_numpy(zero_copy_only=False)
         sizes = np.where(settled, 0, count)
-        raw = np.frombuffer(b"".join(x for x in column.to_pylist() if x is not None), np.uint32)
+        raw = np.frombuffer(b"".join(x for x in column.to_pylist() if x is not None), np.uint64)
         row = np.repeat(np.arange(len(anchor)), sizes)
         offset = np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        group = np.cumsum(np.r_[False, anchor[1:] != anchor[:-1]]).astype(np.uint64)
-        key = (group[row] << np.uint64(32)) | raw
-        _, first, inverse = np.unique(key, return_index=True, return_inverse=True)
-        first = first[inverse]
+        group = np.cumsum(np.r_[False, anchor[1:] != anchor[:-1]])
+        # The sort is stable, so the earliest of equal windows leads them.
+        order = np.lexsort((raw, group[row]))
+        new = np.ones(len(raw), bool)
+        new[1:] = (np.diff(raw[order]) != 0) | (np.diff(group[row][order]) != 0)
+        first = np.empty(len(raw), np.int64)
+        first[order] = order[new][np.cumsum(new) - 1]
         place = start[row] + offset
         old = (doc[row] != doc[row[first]]) | (place != place[first])
         if anchor[0] == last:

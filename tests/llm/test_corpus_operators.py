@@ -6,7 +6,10 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from salesflow.llm import exact, lines, mixing, passages, pseudonyms, quality, simhash, tokens, toxicity
 
@@ -117,6 +120,21 @@ def test_repeated_passages_equal_brute_force(docs):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passages.remove_repeats(docs).collect()} == expected
 
 
+def test_windows_around_a_common_phrase_stay_apart():
+    r, width = random.Random(5), passages.WINDOW_WORDS
+    word = lambda: f"{r.getrandbits(40):x}".encode()
+    phrases = [[word() for _ in range(passages.ANCHOR_WORDS)] for _ in range(2000)]
+    codes = np.array([[xxhash.xxh3_64_intdigest(w) for w in p] for p in phrases], np.uint64)
+    phrase = min(zip([int(passages.rolled(c, len(c))[0]) for c in codes], phrases))[1]
+    rows = [(anchor, doc, start, n, windows) for doc in range(25_000)
+            for anchor, start, n, windows in passages.anchored_paths(
+                [word() for _ in range(width // 2)] + phrase + [word() for _ in range(width // 2)])]
+    columns = zip(*sorted(rows, key=lambda row: row[:3]))
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["anchor", "doc_id", "start", "count", "windows"])
+    assert max(collections.Counter(row[0] for row in rows).values()) > 24_000
+    assert sum(out.num_rows for out in passages.mark_repeats(iter([batch]))) == 0
+
+
 def within_one_edit(a, b):
     """Whether two lines of ten characters or more are one edit apart."""
     if len(a) > len(b):
