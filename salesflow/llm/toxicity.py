@@ -8,9 +8,10 @@ booked under the state it is met in. A logistic curve over the booked weights gi
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,10 @@ from salesflow.llm.staging import map_rows
 
 SAMPLE_ROWS = 2000
 STEM_LETTERS = range(3, 10)
-#: Least number and share of the toxic texts that a stem is in.
-LEAST_TEXTS, MIN_SHARE = 6, 0.04
+#: Hashes by which near copies among the labelled texts are told.
+COPY_HASHES = 8
+#: Least log odds of a stem, and least log-likelihood ratio: chance reaches it about once in a million stems.
+LEAST_ODDS, LEAST_RATIO = 1.0, 24.0
 
 #: Words that steer a clause, in English, German, French and Spanish.
 THREATS = "kill hurt destroy beat töten schlagen tuer frapper matar golpear".split()
@@ -95,23 +98,74 @@ class Grammar:
             self.curve += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.5 * np.eye(len(prior)), gradient)
 
 
-def stems_of(text: str) -> set[str]:
-    return {w[:k] for w in set(re.findall(r"\w+", text.lower())) for k in STEM_LETTERS if len(w) >= k}
+def evidence(toxic: int, clean: int, n_toxic: int, n_clean: int) -> tuple[float, float]:
+    """Log-likelihood ratio and smoothed log odds of a stem in so many of the toxic and of the clean texts."""
+    odds = math.log((toxic + 0.5) * (n_clean + 1) / (clean + 0.5) / (n_toxic + 1))
+    share, ratio = (toxic + clean) / (n_toxic + n_clean), 0.0
+    for found, n in ((toxic, n_toxic), (clean, n_clean)):
+        for part, expected in ((found, n * share), (n - found, n * (1 - share))):
+            ratio += 2 * part * math.log(part / expected) if part else 0.0
+    return ratio, odds
+
+
+def families(texts: list[str]) -> list[int]:
+    """For each text the number of the first one it is a near copy of, directly or through others.
+
+    Near copies share one of the smallest hashes of their five-word runs.
+    """
+    root, holder = list(range(len(texts))), {}
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        runs = {zlib.crc32(" ".join(words[k:k + 5]).encode()) for k in range(max(1, len(words) - 4))}
+        for run in heapq.nsmallest(COPY_HASHES, runs):
+            a, b = top(holder.setdefault(run, i)), top(i)
+            root[max(a, b)] = min(a, b)
+    return [top(i) for i in range(len(texts))]
 
 
 def learn_stems(toxic: list[str], clean: list[str]) -> dict[str, float]:
-    """Word beginnings that many toxic and hardly any clean texts hold, with their log odds.
+    """Word beginnings that are significantly more frequent in toxic than in clean texts, with their log odds.
 
-    Of beginnings of one another, the one in more toxic texts counts, and the longer one on a tie.
+    The most significant one comes first, the longer one on a tie. Each is judged by the words that no
+    earlier one covers. Clean texts may hold a stem too: the curve weighs negated and quoted uses. Near
+    copies are no further evidence, so those of one class count as one text.
     """
-    where = Counter(stem for text in toxic for stem in stems_of(text))
-    least = max(LEAST_TEXTS, MIN_SHARE * len(toxic))
-    where = {s: n for s, n in where.items() if n >= least}
-    elsewhere = Counter(s for text in clean for s in stems_of(text) if s in where)
+    if not toxic or not clean:
+        return {}
+    insulting, harmless = families(toxic), [len(toxic) + i for i in families(clean)]
+    n_toxic, n_clean = len(set(insulting)), len(set(harmless))
+    holders: dict[str, set[int]] = {}
+    for i, text in zip([*insulting, *harmless], [*toxic, *clean]):
+        for word in set(re.findall(r"\w+", text.lower())):
+            holders.setdefault(word, set()).add(i)
+    words: dict[str, list[str]] = {}
+    for word in holders:
+        for k in STEM_LETTERS:
+            if len(word) >= k:
+                words.setdefault(word[:k], []).append(word)
+
+    def judged(stem: str) -> tuple[float, float]:
+        texts = set().union(*(holders[w] for w in words[stem] if not any(w.startswith(s) for s in stems)))
+        found = sum(i < len(toxic) for i in texts)
+        return evidence(found, len(texts) - found, n_toxic, n_clean)
+
+    def significant(ratio: float, odds: float) -> bool:
+        return ratio >= LEAST_RATIO and odds >= LEAST_ODDS
+
     stems: dict[str, float] = {}
-    for stem in sorted(where, key=lambda s: (-where[s], -len(s), s)):
-        if elsewhere[stem] <= len(clean) / 2000 and not any(s.startswith(stem) or stem.startswith(s) for s in stems):
-            stems[stem] = math.log((where[stem] + 0.5) * (len(clean) + 1) / (elsewhere[stem] + 0.5) / (len(toxic) + 1))
+    # A stem in fewer texts than this is not significant even if all of them are toxic.
+    least = next((n for n in range(1, n_toxic + 1) if evidence(n, 0, n_toxic, n_clean)[0] >= LEAST_RATIO), n_toxic + 1)
+    first = {stem: judged(stem) for stem, own in words.items() if sum(len(holders[w]) for w in own) >= least}
+    for stem in sorted((s for s in first if significant(*first[s])), key=lambda s: (-first[s][0], -len(s), s)):
+        ratio, odds = judged(stem)
+        if significant(ratio, odds):
+            stems[stem] = odds
     return stems
 
 

@@ -256,6 +256,19 @@ def test_toxicity_on_held_out_documents(spark, data_dir):
     assert len(scored) > 50 and sum(r.predicted == r.toxic for r in scored) >= 0.95 * len(scored)
 
 
+def test_insults_that_clean_texts_quote_or_that_are_rare():
+    # Invented texts: one insult is quoted or negated in some clean texts, another is in few toxic ones.
+    toxic = [f"{passage(i, 30)}. You are a {'nitwit' if i % 40 == 0 else 'blockhead'}." for i in range(1000)]
+    clean = [f"{passage(5000 + i, 30)}. {('You are not a blockhead', 'She said you are a blockhead', 'You are a guest')[min(i % 50, 2)]}."
+             for i in range(1000)]
+    grammar = toxicity.Grammar(toxicity.learn_stems(toxic, clean))
+    grammar.fit_curve(toxic + clean, np.repeat([1.0, 0.0], 1000))
+    assert grammar.weight("blockhead") > 1 and grammar.weight("nitwit") > 1 and not grammar.weight("guest")
+    for text, expected in (("You are a blockhead.", True), ("You are a nitwit.", True), ("You are not a blockhead.", False),
+                           ("She said you are a blockhead.", False), ("You are a guest.", False)):
+        assert (grammar.score(text) >= 0.5) == expected, text
+
+
 def test_toxicity_without_labels(spark, docs):
     grammar = toxicity.fit_grammar(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     rows = toxicity.score_toxicity(docs, grammar).collect()
