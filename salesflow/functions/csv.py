@@ -32,6 +32,13 @@ def field_pattern(delimiter: str) -> str:
     return f'(?:{d})("[^"]*+(?:""[^"]*+)*+(?:"[^{d}]*+|$)|[^{d}]*+)'
 
 
+def open_quote_pattern(delimiter: str) -> str:
+    """Regex of a line that ends inside a quoted field: whole fields, then one whose quote isn't closed."""
+    d = _hex(delimiter)
+    quoted = '"[^"]*+(?:""[^"]*+)*+'
+    return f'^(?:(?:{quoted}"[^{d}]*+|(?!")[^{d}]*+){d})*+{quoted}\\z'
+
+
 def split_fields(value: Column | str, delimiter: Column | str,
                  candidates: list[str] = DELIMITERS) -> Column:
     """``array<string>`` of raw fields (quotes kept), split outside quoted fields.
@@ -47,12 +54,12 @@ def split_fields(value: Column | str, delimiter: Column | str,
     return out
 
 
-def pattern_for(delimiter: Column | str, candidates: list[str] = DELIMITERS) -> Column:
+def pattern_for(delimiter: Column | str, candidates: list[str] = DELIMITERS, pattern=field_pattern) -> Column:
     """The field pattern of each row's delimiter, as a string column."""
     delimiter = col(delimiter)
     out = None
     for d in candidates:
-        p = F.lit(field_pattern(d))
+        p = F.lit(pattern(d))
         out = F.when(delimiter == d, p) if out is None else out.when(delimiter == d, p)
     return out
 

@@ -26,13 +26,13 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
 MIN_YEAR, MAX_YEAR = 1677, 2262
 
 ISO = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-       r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$")
-YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-AB_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})$"
-MONTH_NAME = r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$"
-STORED = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?)?$"
-DATE_WITH_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?$"
+       r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z")
+YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
+AB_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+COMPACT = r"^([0-9]{4})([0-9]{2})([0-9]{2})\z"
+MONTH_NAME = r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})\z"
+STORED = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,6}))?)?\z"
+DATE_WITH_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?\z"
 
 
 def as_of_literal(as_of: dt.datetime | str) -> Column:
@@ -68,7 +68,7 @@ def make_timestamp(y: Column, m: Column, d: Column, hh: Column | None = None,
     )
 
 
-_OFFSET = r"(?:Z|[+-][0-9]{2}:[0-9]{2})$"
+_OFFSET = r"(?:Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _parts(text: Column, pattern: str) -> Column:

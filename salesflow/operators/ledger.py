@@ -68,18 +68,12 @@ def marker_time(as_of: dt.datetime | str) -> str:
     return t.strftime("%Y-%m-%dT%H:%M:%S.%f")
 
 
-def record_processed_files(ledger: DataFrame, loaded_paths: DataFrame, as_of: dt.datetime | str) -> DataFrame:
-    """The ledger with all three markers of each loaded path set to ``as_of``.
-
-    ``loaded_paths`` has a ``source_file`` column. New markers replace rows of
-    the same task_name; every other row is kept unchanged.
-    """
-    new = loaded_paths.select(
+def load_markers(loaded_paths: DataFrame, as_of: dt.datetime | str) -> DataFrame:
+    """All three markers of each loaded path (``source_file``), completed at ``as_of``."""
+    return loaded_paths.select(
         F.explode(F.array(*[F.concat(F.lit(f"{s}_"), F.col("source_file")) for s in STAGES])).alias("task_name"),
         F.lit(marker_time(as_of)).alias("completed_at"),
     )
-    kept = ledger.select("task_name", "completed_at").join(new.select("task_name"), "task_name", "left_anti")
-    return kept.unionByName(new)
 
 
 def ledger_orphan_markers(ledger: DataFrame, landing_files: DataFrame) -> DataFrame:

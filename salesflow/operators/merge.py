@@ -55,6 +55,16 @@ def existing_ids(orders: DataFrame, ids: DataFrame) -> DataFrame:
     return orders.select("order_id").join(small, "order_id").select("order_id", F.lit(True).alias("stored"))
 
 
+def later_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Of ``rows`` (one per order), those that come after the row that ``table`` holds for the order, in delivery order.
+
+    Both name the line that each order comes from. ``rows`` are read twice, so give stored ones.
+    """
+    held = table.join(broadcast_if_small(rows.select("order_id")), "order_id", "left_semi") \
+        .select("order_id", delivery_order().alias("held"))
+    return rows.join(held, "order_id", "left").filter(F.col("held").isNull() | (delivery_order() > F.col("held"))).drop("held")
+
+
 def _batch_keys(rows: DataFrame) -> DataFrame:
     return rows.groupBy("order_id").agg(F.min("k").alias("first_k"), F.max("k").alias("last_k"))
 

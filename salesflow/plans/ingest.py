@@ -2,22 +2,24 @@
 
 One run:
 
-1. lists pending deliveries (eligible, non-empty, no 'LoadData' marker);
+1. lists pending deliveries (eligible, non-empty, no 'LoadData' marker) and
+   commits that list;
 2. reads their lines, detects each file's dialect and parses every line;
 3. stages the cleaned lines once as Parquet, which cuts the lineage so a lost
    executor never re-parses the whole landing area and every later output
    reads the same rows;
-4. writes rejects (over-long lines, missing ids), the audit log and the
-   per-file metrics;
+4. writes rejects (over-long lines, missing ids), the audit log, the orders as
+   they were before the load, and the per-file metrics;
 5. deduplicates the batch by order id and upserts it into the order table,
    committed as a new version;
 6. only then records the completion markers, as a new ledger version.
 
 A rerun finds no pending files and changes nothing. A run that was stopped can
-simply be repeated: it keeps its run id until its markers are committed, so it
-overwrites its own rejects, audit rows and metrics, and doesn't upsert again
-what it has committed. All work is Spark stages; the driver only decides which
-version to write.
+simply be repeated: its list of files and its run time are kept until its
+markers are committed, so the repeat finishes exactly that list, overwrites the
+run's own rejects, audit rows and metrics, and doesn't upsert again what it has
+committed. Files that landed since then load as a run of their own. All work is
+Spark stages; the driver only decides which version to write.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesflow.operators.clean import CLEAN_COLUMNS
-from salesflow.operators.ledger import record_processed_files, restart_pending_files
+from salesflow.operators.ledger import load_markers, restart_pending_files
 from salesflow.operators.merge import dedup_last_wins, upsert_audit_log
 from salesflow.operators.profiles import METRIC_COLUMNS, file_metrics, line_outcomes
 from salesflow.plans.joins import broadcast_if_small, stage
@@ -43,25 +45,38 @@ from salesflow.sources.lines import split_lines
 from salesflow.sources.stored import ORDER_COLUMNS, ORDERS, typed_order_table
 
 
+_VALUES = "customer_id string, product_id string, quantity decimal(18,4), price decimal(18,4), order_date timestamp_ntz"
+# Applied rows of each run, and the orders they replaced as they were before the run.
+RECORDED = {
+    "audit": f"source_file string, line_no bigint, order_id string, op string, {_VALUES}, final boolean, run_id string",
+    "replaced": f"order_id string, {_VALUES}, run_id string",
+}
+
+
 @dataclass
 class Warehouse:
-    """Folders of one deployment: order table, ledger, rejects, audit, metrics.
-
-    ``order_buckets`` must stay the same for a warehouse; a load rewrites only the buckets that its orders
-    fall into, so large tables want many.
-    """
+    """Folders of one deployment: order table, ledger, landings, rejects, audit, metrics."""
 
     spark: SparkSession
     root: str
-    order_buckets: int = 16
 
     @property
     def orders(self) -> VersionedTable:
-        return VersionedTable(self.spark, os.path.join(self.root, "orders"), "order_id", self.order_buckets)
+        return VersionedTable(self.spark, self.folder("orders"), "order_id")
 
     @property
     def ledger(self) -> VersionedTable:
-        return VersionedTable(self.spark, os.path.join(self.root, "ledger"))
+        return VersionedTable(self.spark, self.folder("ledger"), "task_name")
+
+    @property
+    def runs(self) -> VersionedTable:
+        """The files of the newest run; its id, run time and repair option are the commit's metadata."""
+        return VersionedTable(self.spark, self.folder("runs"))
+
+    @property
+    def landings(self) -> VersionedTable:
+        """Landed uploads, one folder for each receive date."""
+        return VersionedTable(self.spark, self.folder("landings"), "source_file", partition="receive_date")
 
     def folder(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -76,6 +91,11 @@ class Warehouse:
         schema = T.StructType([*rows.schema.fields, T.StructField("run_id", T.StringType())])
         return self.spark.read.schema(schema).parquet(self.folder(name)).filter(F.col("run_id") == run_id).drop("run_id")
 
+    def recorded(self, name: str, run_id: str | None = None) -> DataFrame:
+        """Rows of all runs, or of one, in the table ``audit`` or ``replaced``, with their ``run_id``."""
+        rows = self.spark.read.schema(RECORDED[name]).parquet(self.folder(name))
+        return rows if run_id is None else rows.filter(F.col("run_id") == run_id)
+
     def create_tables(self, stored: DataFrame | None = None, ledger: DataFrame | None = None) -> None:
         """Create the order table and ledger if absent; existing ones are untouched."""
         if self.orders.latest() is None:
@@ -120,41 +140,55 @@ def rejects_of(outcomes: DataFrame) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, wh: Warehouse, lines: DataFrame, files: DataFrame,
-               as_of: dt.datetime | str, run_id: str | None = None, meta: dict | None = None,
-               repair: bool = False) -> IngestResult:
+               as_of: dt.datetime | str, run_id: str, meta: dict | None = None, repair: bool = False) -> IngestResult:
     """Load the given files' lines into the order table and mark them done.
 
     ``files`` has a ``source_file`` column naming the files to load and mark. ``run_id`` must be the same when
-    a stopped run is repeated; it defaults to the ledger version that the run starts from. With ``repair``,
-    separators that pad the end of a file's lines are removed first.
+    a stopped run is repeated, and so must the files. With ``repair``, separators that pad the end of a file's
+    lines are removed first.
     """
-    run_id = run_id or f"ledger-{wh.ledger.latest()[0]:06d}"
-    version, head = wh.orders.latest()
-    committed = head.get("run_id") == run_id
-    orders = wh.orders.read(version - 1 if committed else version)
+    version = wh.orders.version_of(run_id)
+    orders = wh.orders.read(version and version - 1)
     dialects, outcomes = stage_outcomes(spark, lines, as_of, os.path.join(wh.folder("staging"), uuid.uuid4().hex), repair)
 
     wh.record(rejects_of(outcomes), "rejects", run_id)
     clean = outcomes.filter(F.col("kept") & F.col("has_keys")).select(*CLEAN_COLUMNS)
-    wh.record(upsert_audit_log(orders, clean), "audit", run_id)
+    touched = broadcast_if_small(clean.select("order_id").distinct())
+    replaced = wh.record(orders.join(touched, "order_id", "left_semi").select(*ORDER_COLUMNS), "replaced", run_id)
+    wh.record(upsert_audit_log(replaced, clean), "audit", run_id)
     wh.record(file_metrics(dialects, outcomes).select(*METRIC_COLUMNS), "ingest_metrics", run_id)
 
     meta = {"run_id": run_id, **(meta or {})}
-    if not committed:
+    if version is None:
         version = wh.orders.upsert(dedup_last_wins(clean).select(*ORDER_COLUMNS), meta)
     done = files.select("source_file").distinct()
-    wh.ledger.commit(record_processed_files(wh.ledger.read(), done, as_of), {**meta, "orders_version": version})
+    wh.ledger.upsert(load_markers(done, as_of), {**meta, "orders_version": version})
     return IngestResult(version, run_id, done.count())
 
 
 def ingest(spark: SparkSession, wh: Warehouse, landing_files: DataFrame, lines: DataFrame,
            as_of: dt.datetime | str, repair: bool = False) -> IngestResult:
-    """Load every pending delivery of the landing area; without any, nothing is written."""
-    pending = stage(restart_pending_files(landing_files, wh.ledger.read()).select("source_file"), "pending")
-    if pending.isEmpty():
-        return IngestResult(wh.orders.latest()[0], "", 0)
-    pending_lines = lines.join(broadcast_if_small(pending), "source_file", "left_semi")
-    return load_lines(spark, wh, pending_lines, pending, as_of, repair=repair)
+    """Load every pending delivery of the landing area; without any, nothing is written.
+
+    A run that was stopped is finished first, with its own files, run time and ``repair``.
+    """
+    files = 0
+    while True:
+        run_id = f"ledger-{wh.ledger.latest()[0]:06d}"
+        run = wh.runs.latest()
+        stopped = run is not None and run[1]["run_id"] == run_id
+        if not stopped:
+            pending = stage(restart_pending_files(landing_files, wh.ledger.read()).select("source_file"), "pending")
+            if pending.isEmpty():
+                return IngestResult(wh.orders.latest()[0], run_id if files else "", files)
+            wh.runs.commit(pending, {"run_id": run_id, "as_of": str(as_of), "repair": repair})
+            run = wh.runs.latest()
+        pending = wh.runs.read()
+        own_lines = lines.join(broadcast_if_small(pending), "source_file", "left_semi")
+        result = load_lines(spark, wh, own_lines, pending, run[1]["as_of"], run_id, repair=run[1]["repair"])
+        files += result.files
+        if not stopped:
+            return IngestResult(result.orders_version, run_id, files)
 
 
 def rebuild_orders(spark: SparkSession, wh: Warehouse, landing_files: DataFrame | None, lines: DataFrame,
@@ -169,6 +203,6 @@ def rebuild_orders(spark: SparkSession, wh: Warehouse, landing_files: DataFrame
     run_id = uuid.uuid4().hex
     _, outcomes = stage_outcomes(spark, lines, as_of, os.path.join(wh.folder("staging"), run_id), repair)
     clean = outcomes.filter(F.col("kept") & F.col("has_keys")).select(*CLEAN_COLUMNS)
-    table = VersionedTable(spark, wh.folder("rebuilt_orders"), "order_id", wh.order_buckets)
+    table = VersionedTable(spark, wh.folder("rebuilt_orders"), "order_id")
     table.commit(dedup_last_wins(clean), {"run_id": run_id})
     return table.read()

@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.dates import file_date
 from salesflow.operators import approx, clean, history, ledger, merge, profiles, reconcile, reports
-from salesflow.plans import ingest as ingest_plan
+from salesflow.plans import ingest as ingest_plan, take_back
 from salesflow.plans.joins import broadcast_if_small, stage
 from salesflow.plans.partitioning import spread_scan
 from salesflow.plans.store import VersionedTable
 from salesflow.session import new_run_dir
 from salesflow.sinks import files as sinks
-from salesflow.sources import dialects, folder as folder_source, landing, lines as line_source, stored, uploads
-from salesflow.streaming import jobs as streams
+from salesflow.sources import dialects, folder as folder_source, landing, lines as line_source, records, stored, uploads
+from salesflow.streaming import jobs as streams, orders as order_streams
 from salesflow.tables import read_table
 
 # Run time used by the jobs for defaulted dates and completion markers.
@@ -72,9 +72,10 @@ def _run_id():
     return f"run-{uuid.uuid4().hex}"
 
 
-def _pending_rows(spark, folder):
+def _pending_rows(spark, folder, markers=None):
     """Cleaned rows of the files the ledger still lists as pending."""
-    pending = ledger.restart_pending_files(_t(spark, folder, "landing_files"), _t(spark, folder, "task_ledger"))
+    markers = _t(spark, folder, "task_ledger") if markers is None else markers
+    pending = ledger.restart_pending_files(_t(spark, folder, "landing_files"), markers)
     lines = _lines(spark, folder).join(
         broadcast_if_small(pending.select("source_file")), "source_file", "left_semi")
     return stage(clean.clean_order_rows(line_source.parse_order_lines(lines), AS_OF), "pending-rows")
@@ -175,10 +176,7 @@ def redelivered_files(spark, folder):
 
 
 def land_uploads(spark, folder):
-    out = uploads.land_uploads(_t(spark, folder, "upload_bodies"))
-    path = os.path.join(new_run_dir(spark, "landings"), "landed")
-    sinks.write_landings(out, path)
-    return spark.read.parquet(path).select("source_file", "line_no", "value", "upload_id")
+    return uploads.store_landings(_warehouse(spark, "landings").landings, _t(spark, folder, "upload_bodies"))
 
 
 def overwritten_uploads(spark, folder):
@@ -196,8 +194,19 @@ def conflicting_order_versions(spark, folder):
 
 
 def upsert_orders(spark, folder):
-    batch = merge.dedup_last_wins(_pending_rows(spark, folder))
-    return stage(merge.upsert_orders(_typed(spark, folder), batch), "orders")
+    """The order table with all pending files' rows; they stay pending, and a repeat writes the same rows."""
+    wh = _warehouse_with_tables(spark, folder, "upsert")
+    wh.orders.upsert(merge.dedup_last_wins(_pending_rows(spark, folder, wh.ledger.read())))
+    return wh.orders.read()
+
+
+def take_back_file(spark, folder, source_file=None):
+    """The order table after all pending files were loaded and one, by default the largest, was taken back."""
+    wh = _ingested(spark, folder)
+    source_file = source_file or take_back.most_applied_file(wh.recorded("audit"))
+    if source_file is not None:
+        take_back.take_back_file(spark, wh, source_file)
+    return wh.orders.read()
 
 
 def upsert_audit_log(spark, folder):
@@ -380,6 +389,13 @@ def load_csv_folder(spark, path, as_of=AS_OF, repair=False):
                                       folder_source.folder_lines(spark, path), as_of, repair)
 
 
+def load_multiline_csv(spark, path, as_of=AS_OF, repair=False):
+    """Like ``load_csv_folder``, for files whose quoted fields may hold line breaks."""
+    wh = ingest_plan.Warehouse(spark, new_run_dir(spark, "load"))
+    return ingest_plan.rebuild_orders(spark, wh, folder_source.folder_files(spark, path),
+                                      records.whole_records(folder_source.folder_lines(spark, path)), as_of, repair)
+
+
 def report_after_ingest(spark, folder):
     return reports.report_bundle(ingest_landing_batch(spark, folder))
 
@@ -435,6 +451,16 @@ def ingest_landing_stream(spark, folder):
                                          os.path.join(wh.root, "_checkpoint"))
 
 
+def stream_csv_folder(spark, path, root=None, as_of=AS_OF):
+    """The order table after loading the CSV files below ``path`` that are new since the last call with this ``root``."""
+    return order_streams.stream_csv_folder(spark, path, root or new_run_dir(spark, "stream_folder"), as_of)
+
+
+def stream_partial_files(spark, folder):
+    return order_streams.stream_partial_files(spark, streams.read_stream(spark, folder, "landed_lines"),
+                                              new_run_dir(spark, "stream_pieces"), AS_OF)
+
+
 def stream_monthly_revenue(spark, folder):
     wh = _stream_warehouse(spark, folder, "stream_monthly")
     monthly = VersionedTable(spark, wh.folder("monthly_revenue"))

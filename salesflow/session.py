@@ -46,18 +46,13 @@ def work_root(spark: SparkSession) -> str:
     (as in tests); a cluster session raises, since a machine-local folder
     would not survive the loss of an executor.
     """
-    root = spark.conf.get(_WORK_ROOT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
-        return root.removeprefix("file:")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for salesflow jobs")
-    root = tempfile.mkdtemp(prefix="salesflow-")
-    spark.conf.set(_WORK_ROOT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context = spark.sparkContext
+    root = spark.conf.get(_WORK_ROOT_KEY, None)
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for salesflow jobs")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="salesflow-"))
+    return (root or context.getCheckpointDir()).removeprefix("file:")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

@@ -58,16 +58,6 @@ def read_order_csv(spark, path: str) -> DataFrame:
     )
 
 
-def write_landings(lines: DataFrame, path: str) -> str:
-    """Write landed upload lines by receive date, replacing only the dates present.
-
-    Each date's lines are gathered first, a large date in several parts, so that tasks don't each write a file for every date.
-    """
-    (lines.hint("rebalance", "receive_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("receive_date").parquet(path))
-    return path
-
-
 def write_json_records(df: DataFrame, path: str) -> str:
     """One JSON object per row, nulls kept."""
     df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.plans.joins import broadcast_if_small
+from salesflow.plans.joins import broadcast_if_small, stage
+from salesflow.plans.store import VersionedTable
 
 
 def landing_name(feed: Column | str = "feed", received_at: Column | str = "received_at") -> Column:
@@ -64,6 +65,30 @@ def land_uploads(uploads: DataFrame) -> DataFrame:
     return upload_lines(latest_uploads(uploads))
 
 
+LANDING_COLUMNS = ["source_file", "line_no", "value", "upload_id", "received_at", "receive_date"]
+
+
+def store_landings(landings: VersionedTable, uploads: DataFrame) -> DataFrame:
+    """Land uploads in a lasting table and return the lines of all files landed there.
+
+    An upload replaces the landed file of its name if it was received later, and touches no other file. A row
+    with line_no 0 stands for the upload itself, so one with an empty body replaces its file too.
+    """
+    latest = latest_uploads(uploads)
+    index = latest.select("source_file", F.lit(0).cast("bigint").alias("line_no"), F.lit(None).cast("string").alias("value"),
+                          "upload_id", "received_at", F.to_date("received_at").alias("receive_date"))
+    if landings.latest() is None:
+        landings.commit(index.limit(0))
+    landed = landings.read().filter("line_no = 0").select("source_file", F.struct("received_at", "upload_id").alias("landed"))
+    arrived = latest.join(landed, "source_file", "left").filter(
+        F.col("landed").isNull() | (F.struct("received_at", "upload_id") > F.col("landed")))
+    arrived = stage(arrived.drop("landed"), "arrived-uploads")
+    lines = upload_lines(arrived).join(arrived.select("source_file", "received_at"), "source_file")
+    new_index = index.join(arrived.select("upload_id"), "upload_id", "left_semi")
+    landings.upsert(lines.select(*LANDING_COLUMNS).unionByName(new_index))
+    return landings.read().filter("line_no > 0").select("source_file", "line_no", "value", "upload_id")
+
+
 def landing_with_uploads(landing_files: DataFrame, lines: DataFrame, uploads: DataFrame,
                          path: str) -> tuple[DataFrame, DataFrame]:
     """(files, lines) of the landing area after all uploads have landed, their part stored under ``path``.

@@ -78,20 +78,28 @@ def test_rebuild_with_repair(spark, folder):
     assert got == want
 
 
-def test_one_order_rewrites_one_bucket_and_no_order_none(spark, scratch):
+def _made_orders(spark, n):
+    return spark.createDataFrame(
+        [(str(i), "c", "p", 1.0, 2.0, "2024-01-01 00:00:00") for i in range(n)],
+        "order_id string, customer_id string, product_id string, quantity double, price double, order_date string")
+
+
+def _listing(lines):
+    return lines.filter("line_no = 1").selectExpr(
+        "source_file path", "feed", "10L size_bytes", "timestamp_ntz'2024-02-02' modified_at")
+
+
+def test_a_load_writes_what_its_batch_holds(spark, scratch):
     wh = plan.Warehouse(spark, scratch)
-    wh.create_tables(spark.createDataFrame(
-        [(str(i), "c", "p", 1.0, 2.0, "2024-01-01 00:00:00") for i in range(200)],
-        "order_id string, customer_id string, product_id string, quantity double, price double, order_date string"))
-    before = wh.orders.folders()
-    lines = lines_df(spark, {"shop/a.csv": [HEADER, "7,c9,p,3,4,2024-02-02"]})
-    files = lines.selectExpr("source_file path", "feed", "10L size_bytes", "timestamp_ntz'2024-02-02' modified_at")
-    assert plan.ingest(spark, wh, files.limit(1), lines, AS_OF).files == 1
-    after = wh.orders.folders()
-    assert len(before) == 16 and sum(after[b] != before[b] for b in before) == 1
-    assert {r.customer_id for r in wh.orders.read().filter("order_id = '7'").collect()} == {"c9"}
-    assert wh.orders.read().count() == 200
-    assert plan.ingest(spark, wh, files.limit(1), lines, AS_OF).files == 0 and wh.orders.folders() == after
+    wh.create_tables(_made_orders(spark, 5000))
+    lines = lines_df(spark, {"shop/a.csv": [HEADER, *(f"{7 * i},c9,p,3,4,2024-02-02" for i in range(200))]})
+    assert plan.ingest(spark, wh, _listing(lines), lines, AS_OF).files == 1
+    entry = wh.orders._entry()
+    assert (entry.base_rows, entry.changed_rows, len(entry.changes)) == (5000, 200, 1)
+    assert wh.ledger._entry().changed_rows == 3
+    got = wh.orders.read().collect()
+    assert len(got) == 5000 and {r.order_id for r in got if r.customer_id == "c9"} == {str(7 * i) for i in range(200)}
+    assert plan.ingest(spark, wh, _listing(lines), lines, AS_OF).files == 0 and wh.orders._entry() == entry
 
 
 def test_uploaded_orders_reach_the_order_table(spark, folder):

@@ -65,26 +65,26 @@ def _stream_tables(spark, folder, root, stop_before=None):
     wh.create_tables(read_table(spark, folder, "stored_orders"))
     monthly = VersionedTable(spark, wh.folder("monthly"))
     streams.start_monthly(monthly, wh.orders.read())
-    commits, commit = [], VersionedTable.commit
+    commits, record = [], VersionedTable._record
 
     def stopping(self, *args):
         commits.append(self.root)
         if len(commits) == stop_before:
             raise RuntimeError("stopped")
-        return commit(self, *args)
+        return record(self, *args)
 
     def run():
         streams.ingest_landing_stream(spark, wh, streams.read_stream(spark, folder, "landed_lines"), AS_OF,
                                       wh.folder("_checkpoint"), monthly)
 
-    VersionedTable.commit = stopping
+    VersionedTable._record = stopping
     try:
         if stop_before:
             with pytest.raises(Exception, match="stopped"):
                 run()
         run()
     finally:
-        VersionedTable.commit = commit
+        VersionedTable._record = record
     written = {t: spark.read.parquet(wh.folder(t)).drop("run_id") for t in ("rejects", "audit", "ingest_metrics")}
     tables = {"orders": wh.orders.read(), "ledger": wh.ledger.read(), "monthly": monthly.read(), **written}
     return {t: sorted(map(str, df.select(*sorted(df.columns)).collect())) for t, df in tables.items()}
