@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.llm import exact, lines, main_text, mixing, passages, pseudonyms, quality, simhash, tokens, toxicity
+from salesflow.llm import contamination, exact, lines, main_text, manifest, mixing, passages, pseudonyms, quality, \
+    search, simhash, tokens, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +64,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Exact-duplicate group of all documents."""
     return exact.exact_duplicates(table(spark, folder, "documents"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle leaf, roots and checked proof of all documents; a fifth are checked with a changed text, to see them fail."""
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return manifest.corpus_manifest(table(spark, folder, "documents"), tampered)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of all documents that repeat passages of the benchmark items."""
+    return contamination.find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
