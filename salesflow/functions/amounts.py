@@ -33,7 +33,8 @@ def amount_value(text: Column | str) -> Column:
     times.
     """
     text = col(text)
-    lower = F.lower(text)
+    # Only the exponent mark matters; a full case mapping would cost more than the rest of the parse.
+    lower = F.translate(text, "E", "e")
     has_exp = F.instr(lower, "e") > 0
     exponent = F.substring_index(lower, "e", -1).try_cast("int")
     # An exponent of 1000 or more would make the decimal cast build a huge

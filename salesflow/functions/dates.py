@@ -11,6 +11,7 @@ whole parse stays a JVM expression.
 from __future__ import annotations
 
 import datetime as dt
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -120,7 +121,8 @@ def _compact(text: Column) -> Column:
 
 def _month_name(text: Column) -> Column:
     p = _parts(text, "[ ,]+")
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(p[0])).cast("int")
+    name = F.translate(p[0], ascii_uppercase, ascii_lowercase)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), name).cast("int")
     return F.when(text.rlike(MONTH_NAME), make_timestamp(p[2].cast("int"), month, p[1].cast("int")))
 
 
