@@ -25,7 +25,8 @@ PRACTICE_PAGES = 600
 TOGETHER, TOGETHER_BLOCKS = 64, 20_000
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|title)(?=[\s/>])"
+    r"(?:(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?<=/)>|.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Elements inside a line of text, those without an end tag, and those whose start ends an open one like them.
@@ -65,7 +66,9 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
         tag = token[3]
         if tag is None:
             if token[1]:
-                flush()
+                # Unseen elements inside a line don't end it.
+                if token[1].lower() in ("textarea", "select", "title"):
+                    flush()
             elif token[0][0] != "<" or token[0] == "<":
                 text.append(token[0])
                 linked += len(token[0]) if any(t == "a" for t, _ in path) else 0
@@ -84,17 +87,18 @@ def leaf_blocks(page: str) -> list[tuple[tuple[str, ...], str, float]]:
             # A block inside a paragraph ends it; open inline elements end with it.
             close(SELF_ENDING.get(tag, set()) | {"p"}, {"ul", "ol", "table", "div", "article", "section", "td", "aside"})
         own = [w.lower() for m in NAMES.finditer(token[4]) for w in re.split(r"[\s_-]+", m[1] or m[2] or m[3] or "") if w]
-        path.append((tag, own[:8]))
+        path.append((tag, own))
     flush()
     return blocks
 
 
-def block_inputs(blocks: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
+def block_inputs(blocks: list[tuple[tuple[str, ...], str, float]], known: frozenset[str] | None = None) -> np.ndarray:
+    """One row of inputs per block; of the names on its path, only ``known`` ones count, if given."""
     x = np.zeros((len(blocks), PATH_SLOTS + WORD_SLOTS + MEASURES), np.float32)
     for row, (names, text, links) in zip(x, blocks):
-        for name in names:
+        for name in names if known is None else known.intersection(names):
             row[slot(name, PATH_SLOTS)] = 1
-        words = text[:400].lower().split()[:30]
+        words = text.lower().split()
         for word in words:
             row[PATH_SLOTS + slot(word, WORD_SLOTS)] += 1 / len(words)
         row[-MEASURES:] = 1, min(len(text), 1000) / 1000, links, text[-1] in ".!?"
@@ -105,6 +109,8 @@ class BlockLabeller:
     """A bidirectional LSTM over block inputs with one output per block."""
 
     def __init__(self, seed: int = 1):
+        #: Names met in learning; others would share their slots.
+        self.names: frozenset[str] | None = None
         r, n = np.random.default_rng(seed), PATH_SLOTS + WORD_SLOTS + MEASURES
         self.weights = [r.normal(0, s, shape).astype(np.float32) for _ in "fb" for s, shape in (
             (0.1, (n, 4 * UNITS)), (0.2, (UNITS, 4 * UNITS)))] + [r.normal(0, 0.3, (2 * UNITS,)).astype(np.float32), np.zeros(1, np.float32)]
@@ -113,8 +119,8 @@ class BlockLabeller:
     def sigmoid(x: np.ndarray) -> np.ndarray:
         return 0.5 * np.tanh(0.5 * x) + 0.5
 
-    def read(self, x: np.ndarray, there: np.ndarray, wx: np.ndarray, wh: np.ndarray):
-        """Hidden states of one direction over ``x`` (steps, pages, inputs), and what the way back needs."""
+    def read(self, x: np.ndarray, there: np.ndarray, wx: np.ndarray, wh: np.ndarray, learning: bool = True):
+        """Hidden states of one direction over ``x`` (steps, pages, inputs), and when learning what the way back needs."""
         gates_x = x @ wx
         h = c = np.zeros((x.shape[1], UNITS), np.float32)
         kept = []
@@ -125,9 +131,9 @@ class BlockLabeller:
             on = there[t][:, None]
             new = f * c + i * u
             tc = np.tanh(new)
-            kept.append((h, c, i, f, o, u, tc))
+            before = (h, c, i, f, o, u, tc) if learning else ()
             c, h = on * new, on * (o * tc)
-            kept[-1] += (h,)
+            kept.append((*before, h))
         return np.stack([k[-1] for k in kept]), kept
 
     def unread(self, grad_h: np.ndarray, x: np.ndarray, there: np.ndarray, wh: np.ndarray, kept: list):
@@ -155,8 +161,8 @@ class BlockLabeller:
         """For each page, the chance of each block to be main text."""
         x, there = self.padded(pages)
         fx, fh, bx, bh, out, bias = self.weights
-        forward, _ = self.read(x, there, fx, fh)
-        backward, _ = self.read(x[::-1], there[::-1], bx, bh)
+        forward, _ = self.read(x, there, fx, fh, learning=False)
+        backward, _ = self.read(x[::-1], there[::-1], bx, bh, learning=False)
         p = self.sigmoid(np.concatenate([forward, backward[::-1]], axis=2) @ out + bias)
         return [p[:len(page), k] for k, page in enumerate(pages)]
 
@@ -244,7 +250,9 @@ def fit_labeller(pages: int = PRACTICE_PAGES, seed: int = 5) -> BlockLabeller:
     made = [practice_page(r) for _ in range(pages)]
     parsed = [(leaf_blocks(page), labels) for page, labels in made]
     known = [(block_inputs(blocks), np.array(labels)) for blocks, labels in parsed if len(blocks) == len(labels)]
-    return BlockLabeller(seed).fit([x for x, _ in known], [y for _, y in known])
+    labeller = BlockLabeller(seed).fit([x for x, _ in known], [y for _, y in known])
+    labeller.names = frozenset(name for blocks, _ in parsed for names, _, _ in blocks for name in names)
+    return labeller
 
 
 def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
@@ -265,7 +273,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
                 while end < len(held) and end - at < TOGETHER and (end - at) * len(held[end][2]) < TOGETHER_BLOCKS:
                     end += 1
                 part, at = held[at:end], end
-                found = labeller.label([block_inputs(blocks) for *_, blocks in part]) if part[-1][2] else [()] * len(part)
+                found = labeller.label([block_inputs(blocks, labeller.names) for *_, blocks in part]) if part[-1][2] else [()] * len(part)
                 for (page_id, url, blocks), chances in zip(part, found):
                     text = " ".join(text for (_, text, _), p in zip(blocks, chances) if p >= 0.5)
                     yield page_id, url, text, len(text)

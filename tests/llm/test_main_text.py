@@ -29,6 +29,19 @@ def test_pages(spark, labeller):
     assert main_text.extract_main_text(pages.limit(0), labeller).count() == 0
 
 
+@pytest.mark.parametrize("html_text,text", [
+    ("<p>One <svg/> two</p><p>Three is here.</p>", "One two Three is here."),
+    ("<p>One<svg><title>no</title></svg> two</p><p>Three is here.</p>", "One two Three is here."),
+    ("<title-card>First one.</title-card><p>Second <select-box>two</select-box> words.</p>", "First one. Second two words."),
+    (f'<p class="{" ".join(f"c{i}" for i in range(20))}">Text of a long class list.</p><div class="{"x " * 20}sidebar comments"><p>Other news</p></div>',
+     "Text of a long class list.")])
+def test_tags_that_hide_nothing(spark, labeller, html_text, text):
+    page = PAGE.replace(PAGE[PAGE.index("<h1>"):PAGE.index("</article>")], html_text)
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    found = main_text.extract_main_text(pages, labeller).first().text
+    assert re.sub(r"\s+", " ", found) == text
+
+
 def test_articles_of_a_table(spark, labeller, data_dir):
     pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "pages.parquet"))
     found = {r.page_id: r.text for r in main_text.extract_main_text(pages, labeller).collect()}
