@@ -1,6 +1,6 @@
 """Repeated passages through a compacted de Bruijn graph of word windows.
 
-Windows of 20 words are the edges of the graph. Neighbouring windows share an anchor, the 10-word sequence
+Windows of 20 words are the edges of the graph. Neighbouring windows share an anchor, the 6-word sequence
 in them with the smallest hash; a stretch of windows with one anchor is a path that travels as one row.
 Spark brings paths with the same anchor together, where equal windows are found and all but the earliest
 marked. Joined by their source coordinates, the marked stretches of a document grow into whole passages.
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from salesflow.llm.staging import map_rows
 
 WINDOW_WORDS = 20
-ANCHOR_WORDS = 10
+#: Shorter anchors are shared by more windows, so fewer and longer paths travel.
+ANCHOR_WORDS = 6
 #: Windows that can share an anchor, one bit each in a row's mask.
 SPAN = WINDOW_WORDS - ANCHOR_WORDS + 1
 #: Paths a task remembers to settle copies at once. Only speed depends on it.
