@@ -1,11 +1,11 @@
 """Near-duplicate lines by a segment-partition edit join, with built-in functions only.
 
-Two lines of ten characters or more are near copies if one edit (a character inserted, deleted or replaced)
-turns one into the other.
-A line is cut into two segments, one more than the edits allowed, so one of them survives; the other is cut
-again, and half of it survives too. The index holds, for each line, the parts around each of the four
-quarters, with the line's length; lines probe it for their own length and the next shorter one. Lines that
-meet there are verified with a banded bit-parallel edit distance.
+Two lines of five words or more are near copies if one edit turns one into the other: a word inserted, deleted or
+replaced by another. A line is cut into four segments. The edit lies in one of them, so near copies agree in the
+other three: the index holds, for each line, what lies around each segment, with the line's length, and lines probe
+it for their own length and the next shorter one. Only lines that meet another there are cut again, down to single
+words. Lines that agree but for one word form a group, in which each line is compared with the earliest place alone,
+so a large group makes no more pairs than it has lines. A banded bit-parallel edit distance verifies them.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from salesflow.llm.staging import staged
 
 EDITS = 1
-QUARTERS = 4
-#: Below so many characters one edit makes another line, so only equal lines count as copies.
-LEAST_LENGTH = 10
+SEGMENTS = 4
+#: One edit is a fifth of so many words; shorter lines count as copies only if they are equal.
+LEAST_WORDS = 5
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
@@ -29,12 +29,20 @@ def document_lines(docs: DataFrame) -> DataFrame:
     return lines.select(at.cast("decimal(38,0)").alias("at"), "line")
 
 
-def around(line: Column, length: Column, quarter: int, longer: int) -> Column:
-    """Hash of a line without one quarter, where the quarters are those of a line ``longer`` characters shorter."""
+def words_of(line: str) -> Column:
+    return F.split(F.btrim(F.col(line), F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+")
+
+
+def borders(length: Column, segment: int | Column, longer: int | Column) -> tuple[Column, Column, Column]:
+    """Length, start and end of a segment, as cut from a line ``longer`` words shorter that lacks words of the segment."""
     own = length - longer
-    start, end = (F.floor(own * k / QUARTERS).cast("int") for k in (quarter, quarter + 1))
-    return F.xxhash64(F.lit(quarter), own, F.substring(line, F.lit(1), start),
-                      F.substring(line, end + longer + 1, length))
+    start, end = (F.floor(own * k / SEGMENTS).cast("int") for k in (segment, segment + 1))
+    return own, start, end + longer
+
+
+def around(words: Column, start: Column, end: Column) -> list[Column]:
+    """The words before and after a segment."""
+    return [F.slice(words, F.lit(1), start), F.slice(words, end + 1, F.greatest(F.size(words) - end, F.lit(0)))]
 
 
 def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
@@ -67,33 +75,68 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
         F.element_at(F.array(*(F.lit(1 << d) for d in range(width))), F.least(F.greatest(gap + edits, F.lit(0)), F.lit(width - 1)) + one)) > 0)
 
 
+def one_word_keys(words: Column, segment: Column, longer: Column) -> Column:
+    """Keys under which a line meets those that differ from it by one word of a segment, as ``(role, key)``.
+
+    Role 0 goes with itself: lines without the word at one place. Roles 1 and 2 go with each other: a line as it
+    is, and longer ones without one word.
+    """
+    own, start, end = borders(F.size(words), segment, longer)
+    part = F.slice(words, start + 1, end - start)
+    outside = F.xxhash64(own, start, *around(words, start, end))
+
+    def without(i: Column) -> Column:
+        return F.concat(F.slice(part, F.lit(1), i), F.slice(part, i + 2, F.size(part)))
+
+    def key(role: int, *values: Column) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.xxhash64(F.lit(min(role, 1)), outside, *values).alias("key"))
+
+    places = F.sequence(F.lit(0), F.size(part) - 1)
+    replaced = F.when(own >= LEAST_WORDS, F.transform(places, lambda i: key(0, i, without(i)))).otherwise(F.array().cast("array<struct<role:int,key:bigint>>"))
+    return F.when(longer == 0, F.concat(replaced, F.array(key(1, part)))).otherwise(F.transform(places, lambda i: key(2, without(i))))
+
+
 def near_lines(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """``at`` of each distinct line with a near copy at an earlier place."""
-    own = classes.filter(F.col("length") >= LEAST_LENGTH).select("at", F.explode(F.array(*(f"own{k}" for k in range(QUARTERS)))).alias("key"))
-    longer = classes.filter(F.col("length") > LEAST_LENGTH).select("at", F.explode(F.array(*(f"longer{k}" for k in range(QUARTERS)))).alias("key"))
-    probes = own.withColumn("same", F.lit(True)).union(longer.withColumn("same", F.lit(False)))
-    index = own.withColumnRenamed("at", "other")
-    met = index.join(probes, "key").filter(~F.col("same") | (F.col("other") < F.col("at")))
-    pairs = staged(met.select(F.greatest("at", "other").alias("late"), F.least("at", "other").alias("early")).distinct(),
-                   "line-pairs")
-    wanted = pairs.select(F.explode(F.array("late", "early")).alias("at")).distinct()
-    ids = wanted.select(F.floor(F.col("at") / F.lit(1 << 32).cast("decimal(10,0)")).cast("long").alias("doc_id")).distinct()
-    texts = document_lines(docs.join(ids, "doc_id", "left_semi")).join(wanted, "at", "left_semi").distinct()
-    texts = texts.select("at", F.split("line", "").alias("line"))
-    late = texts.select(F.col("at").alias("late"), F.col("line").alias("a"))
-    early = texts.select(F.col("at").alias("early"), F.col("line").alias("b"))
+    def keys(kind: str, longer: int) -> DataFrame:
+        rows = classes.filter(F.col("length") >= LEAST_WORDS - 1 + longer)
+        return rows.select("at", F.lit(longer).alias("longer"), F.posexplode(F.array(*(f"{kind}{k}" for k in range(SEGMENTS)))).alias("segment", "key"))
+
+    index = keys("own", 0).union(keys("longer", 1))
+    met = index.groupBy("key").agg(F.min("at").alias("low"), F.max("at").alias("high")).filter("low < high").select("key")
+    close = staged(index.join(met, "key", "left_semi").select("at", "longer", "segment").distinct(), "close-lines")
+    base = F.lit(1 << 32).cast("decimal(10,0)")
+
+    def texts(places: DataFrame) -> DataFrame:
+        ids = places.select(F.floor(F.col("at") / base).cast("long").alias("doc_id")).distinct()
+        found = document_lines(docs.join(ids, "doc_id", "left_semi")).join(places, "at", "left_semi")
+        return found.dropDuplicates(["at"]).select("at", words_of("line").alias("words"))
+
+    words = staged(texts(close.select("at").distinct()), "close-texts")
+    cut = close.join(words, "at").select("at", F.explode(one_word_keys(F.col("words"), F.col("segment"), F.col("longer"))).alias("k"))
+    cut = staged(cut.select("at", "k.*"), "word-keys")
+    lows = {role: F.min(F.when(F.col("role") == role, F.col("at"))) for role in range(3)}
+    firsts = cut.groupBy("key").agg(F.min("at").alias("low"), F.max("at").alias("high"), *(c.alias(f"low{r}") for r, c in lows.items())) \
+        .filter("low < high")
+    early = F.when(F.col("role") == 0, F.col("low0")).when(F.col("role") == 1, F.col("low2")).otherwise(F.col("low1"))
+    pairs = cut.join(firsts, "key").select(F.col("at").alias("late"), early.alias("early")).filter("early < late").distinct()
+    late = words.select(F.col("at").alias("late"), F.col("words").alias("a"))
+    early = words.select(F.col("at").alias("early"), F.col("words").alias("b"))
     found = pairs.join(late, "late").join(early, "early").filter(within_edits(F.col("a"), F.col("b")))
     return found.select(F.col("late").alias("at")).distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, removed)``: numbers (from 0) of the lines that repeat an earlier line, or nearly do."""
-    length = F.length("line")
     lines = document_lines(docs.select("doc_id", "text"))
     name = [F.xxhash64("line").alias("name"), F.xxhash64(F.lit(1), "line").alias("name2")]
-    keys = {f"{kind}{k}": around(F.col("line"), length, k, longer)
-            for kind, longer in (("own", 0), ("longer", 1)) for k in range(QUARTERS)}
-    coded = lines.select("at", length.alias("length"), *name, *(c.alias(k) for k, c in keys.items()))
+    split = lines.select("at", *name, words_of("line").alias("words")).withColumn("length", F.size("words"))
+    keys = {}
+    for kind, longer in (("own", 0), ("longer", 1)):
+        for k in range(SEGMENTS):
+            own, start, end = borders(F.col("length"), k, longer)
+            keys[f"{kind}{k}"] = F.xxhash64(F.lit(k), own, *around(F.col("words"), start, end))
+    coded = split.select("at", "name", "name2", "length", *(c.alias(k) for k, c in keys.items()))
     classes = staged(coded.groupBy("name", "name2").agg(
         F.min("at").alias("at"), F.count("*").alias("n"), F.min("length").alias("length"), *(F.min(k).alias(k) for k in keys)), "lines")
     near = near_lines(docs, classes).withColumn("near", F.lit(True))
@@ -123,7 +166,10 @@ def line_report(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the lines of ``line_report`` taken out of ``text``; every row and column stays."""
-    gone = repeated_lines(docs).select(F.col("doc_id").alias("gone_id"), F.col("removed").alias("gone_lines"))
-    kept = F.filter(F.split("text", "\n"), lambda line, no: ~F.array_contains("gone_lines", no))
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left").withColumn("text", text).select(*docs.columns)
+    gone = repeated_lines(docs)
+    # The row travels as one column, so no name of its own can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    kept = F.filter(F.split("row.text", "\n"), lambda line, no: ~F.array_contains("removed", no))
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    joined = rows.join(gone, F.col("row.doc_id") == gone["doc_id"], "left")
+    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -78,12 +78,14 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A source's last document ends at the word where the budget does. Documents without words, which no
     budget counts, stay once. Ids are expected to be unique; rows with a null id go.
     """
-    taken = mix_sources(docs, **options).select(F.col("doc_id").alias("taken_id"), F.col("size").alias("all_words"), "taken")
-    joined = docs.join(taken, docs["doc_id"] == taken["taken_id"])
-    left = F.when(F.col("all_words") == 0, F.lit(1)).otherwise(F.ceil(F.col("taken") / F.col("all_words")))
+    taken = mix_sources(docs, **options).select("doc_id", "size", "taken")
+    # The row travels as one column, so no name of its own can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(taken, F.col("row.doc_id") == taken["doc_id"])
+    left = F.when(F.col("size") == 0, F.lit(1)).otherwise(F.ceil(F.col("taken") / F.col("size")))
     passes = joined.withColumn("pass", F.explode(F.when(left > 0, F.sequence(F.lit(1).cast("long"), left.cast("long")))))
-    words = F.col("taken") - (F.col("pass") - 1) * F.col("all_words")
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
+    words = F.col("taken") - (F.col("pass") - 1) * F.col("size")
+    start = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)),
                                  F.lit(1), words.cast("int")), "")
-    text = F.when((F.col("all_words") == 0) | (words >= F.col("all_words")), F.col("text")).otherwise(start)
-    return passes.withColumn("text", text).select(*docs.columns)
+    text = F.when((F.col("size") == 0) | (words >= F.col("size")), F.col("row.text")).otherwise(start)
+    return passes.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -135,34 +135,53 @@ def test_windows_around_a_common_phrase_stay_apart():
     assert sum(out.num_rows for out in passages.mark_repeats(iter([batch]))) == 0
 
 
-def within_one_edit(a, b):
-    """Whether two lines of ten characters or more are one edit apart."""
-    if len(a) > len(b):
-        a, b = b, a
-    if len(a) < 10:
-        return a == b
+def within_one_word(a, b):
+    """Whether two lines, one of five words or more, are at most one word apart."""
+    a, b = sorted((a, b), key=len)
     i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return len(b) - len(a) <= 1 and (a[i + 1:] == b[i + 1:] if len(a) == len(b) else a[i:] == b[i + 1:])
+    return len(b) >= 5 and len(b) - len(a) <= 1 and (a[i + 1:] == b[i + 1:] if len(a) == len(b) else a[i:] == b[i + 1:])
 
 
-def test_repeated_lines_equal_brute_force(docs):
+def plain_repeated_lines(by_id):
     seen, by_length, expected = set(), collections.defaultdict(list), {}
-    for doc_id, text in sorted(texts(docs).items()):
+    for doc_id, text in sorted(by_id.items()):
         n, gone = 0, []
         for no, line in enumerate(text.split("\n")):
-            if WORD.search(line):
+            if words := WORD.findall(line):
                 n += 1
-                if line in seen or any(within_one_edit(line, x) for d in (-1, 0, 1) for x in by_length[len(line) + d]):
+                if line in seen or any(within_one_word(words, x) for d in (-1, 0, 1) for x in by_length[len(words) + d]):
                     gone.append(no)
                 if line not in seen:
-                    by_length[len(line)].append(line)
+                    by_length[len(words)].append(words)
                 seen.add(line)
         expected[doc_id] = (n, len(gone), gone)
+    return expected
+
+
+def test_repeated_lines_equal_brute_force(docs):
+    expected = plain_repeated_lines(texts(docs))
     assert {r.doc_id: (r.n_lines, r.n_removed, r.removed) for r in lines.line_report(docs).collect()} == expected
     kept = {r.doc_id: r.text or "" for r in lines.remove_repeated_lines(docs).collect()}
     assert kept == {k: "\n".join(x for no, x in enumerate(t.split("\n")) if no not in expected[k][2]) for k, t in texts(docs).items()}
 
 
+def test_lines_that_differ_by_one_word(spark):
+    # Invented lines: copies of two templates with a word replaced, added or left out anywhere, and names that could clash.
+    r, rows = random.Random(11), []
+    for n in range(300):
+        words = passage(21 + n % 2, 12 if n % 2 else 41).split()
+        i = r.randrange(len(words))
+        words[i:i + r.randrange(2)] = [f"new{n}"] * r.randrange(2)
+        rows.append((n, " ".join(words), n, n, n))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, removed int, taken int, row int")
+    got = lines.remove_repeated_lines(docs).collect()
+    expected = plain_repeated_lines({row[0]: row[1] for row in rows})
+    assert {x.doc_id: (x.text == "", x.removed, x.row) for x in got} == {k: (v[1] == 1, k, k) for k, v in expected.items()}
+    assert sum(v[1] for v in expected.values()) > 200
+    mixed = mixing.mixed_documents(docs.withColumn("source", docs.text))
+    assert mixed.columns == [*docs.columns, "source"] and all(x.taken == x.doc_id for x in mixed.collect())
+
+
 def test_edit_distance_band(spark):
     r = random.Random(3)
     pairs = [("".join(r.choices("ab", k=r.randrange(1, 7))), "".join(r.choices("ab", k=r.randrange(1, 7)))) for _ in range(400)]
