@@ -22,6 +22,7 @@ EXPECTED_SQL: dict[str, str] = {
     "product_monthly_quantity": reports.PRODUCT_MONTHLY_QUANTITY_SQL,
     "top_customers_per_month": reports.TOP_CUSTOMERS_PER_MONTH_SQL,
     "nonpositive_amount_orders": reports.NONPOSITIVE_AMOUNT_ORDERS_SQL,
+    "suspect_prices": reports.SUSPECT_PRICES_SQL,
     "customer_first_last_order": reports.CUSTOMER_FIRST_LAST_ORDER_SQL,
     "product_customer_reach": reports.PRODUCT_CUSTOMER_REACH_SQL,
     "customer_revenue_share": reports.CUSTOMER_REVENUE_SHARE_SQL,

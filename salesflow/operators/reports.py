@@ -301,6 +301,19 @@ def nonpositive_amount_orders(sales: DataFrame) -> DataFrame:
     ).filter(F.col("issue").isNotNull())
 
 
+def suspect_prices(orders: DataFrame, times: int = 10) -> DataFrame:
+    """Orders priced ``times`` above or below their product's median price, as misread decimal marks make them.
+
+    ``orders`` is the typed table. Prices are compared as whole numbers of their last decimal place.
+    """
+    units = (F.col("price") * 10_000).cast("bigint")
+    priced = orders.filter((F.col("price") > 0) & F.col("product_id").isNotNull()).select("order_id", "product_id", "price", units.alias("units"))
+    # Each task sends the distinct prices of a product with their counts, not its orders.
+    usual = priced.groupBy("product_id").agg(F.median("units").alias("usual"))
+    far = priced.join(usual, "product_id").filter((F.col("units") >= times * F.col("usual")) | (times * F.col("units") <= F.col("usual")))
+    return far.select("order_id", "product_id", "price", (F.col("usual") / 10_000).alias("usual_price"), (F.col("units") / F.col("usual")).alias("factor"))
+
+
 def customer_first_last_order(typed: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """First and last order date, order count and revenue per customer.
 
@@ -438,6 +451,14 @@ FROM stored_orders
 WHERE quantity IS NULL OR price IS NULL OR quantity <= 0 OR price <= 0
 """
 
+SUSPECT_PRICES_SQL = """
+WITH p AS (SELECT order_id, product_id, CAST(price AS DECIMAL(18,4)) AS price FROM stored_orders
+           WHERE product_id IS NOT NULL AND CAST(price AS DECIMAL(18,4)) > 0),
+     u AS (SELECT product_id, median(CAST(price * 10000 AS DOUBLE)) AS usual FROM p GROUP BY 1)
+SELECT order_id, product_id, price, usual / 10000 AS usual_price, CAST(price * 10000 AS DOUBLE) / usual AS factor
+FROM p JOIN u USING (product_id) WHERE price * 10000 >= 10 * usual OR price * 100000 <= usual
+"""
+
 TYPED_DATE_SQL = (
     "CASE WHEN regexp_full_match(order_date, "
     "'[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?)?') "

@@ -39,7 +39,7 @@ from salesflow.operators.merge import dedup_last_wins, upsert_audit_log
 from salesflow.operators.profiles import METRIC_COLUMNS, file_metrics, line_outcomes
 from salesflow.plans.joins import broadcast_if_small, stage
 from salesflow.plans.store import VersionedTable
-from salesflow.sources.dialects import file_dialects
+from salesflow.sources.dialects import file_dialects, match_headers
 from salesflow.sources.landing import discover_landing_files
 from salesflow.sources.lines import split_lines
 from salesflow.sources.stored import ORDER_COLUMNS, ORDERS, typed_order_table
@@ -116,12 +116,14 @@ class IngestResult:
 
 
 def stage_outcomes(spark: SparkSession, lines: DataFrame, as_of, path: str,
-                   repair: bool = False) -> tuple[DataFrame, DataFrame]:
+                   repair: bool = False, match_names: bool = False) -> tuple[DataFrame, DataFrame]:
     """Parse and clean lines once, write them as Parquet and read them back.
 
     Returns (dialects, outcomes); both come from written tables.
     """
-    file_dialects(lines, repair=repair).write.mode("errorifexists").parquet(os.path.join(path, "dialects"))
+    found = file_dialects(lines, repair=repair)
+    found = match_headers(found) if match_names else found
+    found.write.mode("errorifexists").parquet(os.path.join(path, "dialects"))
     dialects = spark.read.parquet(os.path.join(path, "dialects"))
     outcomes = line_outcomes(split_lines(lines, dialects, repair=repair), as_of)
     outcomes.write.mode("errorifexists").parquet(os.path.join(path, "lines"))
@@ -192,16 +194,17 @@ def ingest(spark: SparkSession, wh: Warehouse, landing_files: DataFrame, lines:
 
 
 def rebuild_orders(spark: SparkSession, wh: Warehouse, landing_files: DataFrame | None, lines: DataFrame,
-                   as_of: dt.datetime | str, repair: bool = False) -> DataFrame:
+                   as_of: dt.datetime | str, repair: bool = False, match_names: bool = False) -> DataFrame:
     """A fresh order table from every eligible landed file; ledger and stored rows ignored.
 
-    Without a listing, every file that has lines counts. Each order names the line it comes from.
+    Without a listing, every file that has lines counts. Each order names the line it comes from. With
+    ``match_names``, misspelt header names supply their columns too.
     """
     if landing_files is not None:
         files = discover_landing_files(landing_files).select(F.col("path").alias("source_file"))
         lines = lines.join(broadcast_if_small(files), "source_file", "left_semi")
     run_id = uuid.uuid4().hex
-    _, outcomes = stage_outcomes(spark, lines, as_of, os.path.join(wh.folder("staging"), run_id), repair)
+    _, outcomes = stage_outcomes(spark, lines, as_of, os.path.join(wh.folder("staging"), run_id), repair, match_names)
     clean = outcomes.filter(F.col("kept") & F.col("has_keys")).select(*CLEAN_COLUMNS)
     table = VersionedTable(spark, wh.folder("rebuilt_orders"), "order_id")
     table.commit(dedup_last_wins(clean), {"run_id": run_id})

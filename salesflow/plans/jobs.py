@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import file_date
-from salesflow.operators import approx, clean, history, ledger, merge, profiles, reconcile, reports
+from salesflow.operators import approx, clean, history, ledger, merge, profiles, reconcile, reports, senders
 from salesflow.plans import ingest as ingest_plan, take_back
 from salesflow.plans.joins import broadcast_if_small, stage
 from salesflow.plans.partitioning import spread_scan
@@ -248,6 +248,18 @@ def order_version_history(spark, folder):
     return history.order_version_history(_clean_rows(spark, folder))
 
 
+def top_lists_by_delivery_day(spark, folder):
+    return history.top_lists_by_day(_typed(spark, folder), stage(_clean_rows(spark, folder), "clean-rows"))
+
+
+def sender_date_order(spark, folder):
+    return senders.sender_date_order(_lines(spark, folder))
+
+
+def unusual_deliveries(spark, folder):
+    return senders.unusual_deliveries(_lines(spark, folder))
+
+
 def reconcile_stored_orders(spark, folder):
     loaded = broadcast_if_small(reconcile.loaded_files(_t(spark, folder, "task_ledger")))
     lines = _lines(spark, folder).join(loaded, "source_file", "left_semi")
@@ -330,6 +342,10 @@ def nonpositive_amount_orders(spark, folder):
     return reports.nonpositive_amount_orders(_stored(spark, folder))
 
 
+def suspect_prices(spark, folder):
+    return reports.suspect_prices(_typed(spark, folder))
+
+
 def customer_first_last_order(spark, folder):
     return reports.customer_first_last_order(_typed(spark, folder), _stored(spark, folder))
 
@@ -373,6 +389,12 @@ def rebuild_with_repair(spark, folder):
     return ingest_plan.rebuild_orders(spark, wh, None, _lines(spark, folder), AS_OF, repair=True)
 
 
+def rebuild_with_matched_headers(spark, lines, as_of=AS_OF):
+    """An order table from landed ``lines`` in which misspelt header names supply the columns they are meant for."""
+    wh = ingest_plan.Warehouse(spark, new_run_dir(spark, "rebuild"))
+    return ingest_plan.rebuild_orders(spark, wh, None, lines, as_of, match_names=True)
+
+
 def ingest_uploads(spark, folder):
     wh = _warehouse_with_tables(spark, folder, "ingest")
     files, lines = uploads.landing_with_uploads(

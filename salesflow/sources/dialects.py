@@ -63,6 +63,27 @@ def file_dialects(lines: DataFrame, candidates: list[str] = DELIMITERS, repair:
     )
 
 
+def match_headers(dialects: DataFrame, most: int = 2) -> DataFrame:
+    """Dialects in which misspelt header names supply the columns they are meant for.
+
+    Names and required columns pair up by the fewest characters to insert, delete or replace, ``most`` at the most.
+    Closer pairs go first, then earlier columns, then earlier names; no name supplies two columns.
+    """
+    def distances(column: int):
+        return F.transform("header", lambda name, at: F.struct(
+            F.levenshtein(name, F.lit(REQUIRED_COLUMNS[column])).alias("distance"), F.lit(column).alias("column"), (at + 1).alias("position")))
+
+    pairs = F.flatten(F.array(*(distances(i) for i in range(len(REQUIRED_COLUMNS)))))
+    close = F.array_sort(F.filter(pairs, lambda p: p["distance"] <= most))
+
+    def take(taken, p):
+        free = (F.get(taken, p["column"]) == 0) & ~F.array_contains(taken, p["position"])
+        return F.when(free, F.transform(taken, lambda x, i: F.when(i == p["column"], p["position"]).otherwise(x))).otherwise(taken)
+
+    matched = dialects.withColumn("_taken", F.aggregate(close, F.array(*[F.lit(0)] * len(REQUIRED_COLUMNS)), take))
+    return matched.withColumns({f"pos_{c}": F.get("_taken", F.lit(i)) for i, c in enumerate(REQUIRED_COLUMNS)}).drop("_taken")
+
+
 def detect_file_dialects(lines: DataFrame, candidates: list[str] = DELIMITERS) -> DataFrame:
     """One row per eligible file with a line 1: source_file, delimiter, header, width."""
     return file_dialects(lines, candidates).select("source_file", "delimiter", "header", "width")
