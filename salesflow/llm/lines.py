@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.functions.text import with_computed
 from salesflow.llm.staging import staged
 
 EDITS = 1
@@ -75,36 +76,44 @@ def within_edits(a: Column, b: Column, edits: int = EDITS) -> Column:
         F.element_at(F.array(*(F.lit(1 << d) for d in range(width))), F.least(F.greatest(gap + edits, F.lit(0)), F.lit(width - 1)) + one)) > 0)
 
 
-def one_word_keys(words: Column, segment: Column, longer: Column) -> Column:
-    """Keys under which a line meets those that differ from it by one word of a segment, as ``(role, key)``.
+def one_word_keys(close: DataFrame) -> DataFrame:
+    """Keys under which a line meets those that differ from it by one word of a segment, as ``(at, role, key)``.
 
     Role 0 goes with itself: lines without the word at one place. Roles 1 and 2 go with each other: a line as it
     is, and longer ones without one word.
     """
-    own, start, end = borders(F.size(words), segment, longer)
-    part = F.slice(words, start + 1, end - start)
-    outside = F.xxhash64(own, start, *around(words, start, end))
+    own, start, end = borders(F.size("words"), F.col("segment"), F.col("longer"))
+    # What the keys of a segment share is computed once, not for each word.
+    shared = with_computed(close, own=own, part=F.slice("words", start + 1, end - start),
+                           outside=F.xxhash64(own, start, *around(F.col("words"), start, end))).select("at", "longer", "own", "part", "outside")
+    part = F.col("part")
 
     def without(i: Column) -> Column:
         return F.concat(F.slice(part, F.lit(1), i), F.slice(part, i + 2, F.size(part)))
 
     def key(role: int, *values: Column) -> Column:
-        return F.struct(F.lit(role).alias("role"), F.xxhash64(F.lit(min(role, 1)), outside, *values).alias("key"))
+        return F.struct(F.lit(role).alias("role"), F.xxhash64(F.lit(min(role, 1)), F.col("outside"), *values).alias("key"))
 
     places = F.sequence(F.lit(0), F.size(part) - 1)
-    replaced = F.when(own >= LEAST_WORDS, F.transform(places, lambda i: key(0, i, without(i)))).otherwise(F.array().cast("array<struct<role:int,key:bigint>>"))
-    return F.when(longer == 0, F.concat(replaced, F.array(key(1, part)))).otherwise(F.transform(places, lambda i: key(2, without(i))))
+    none = F.array().cast("array<struct<role:int,key:bigint>>")
+    replaced = F.when(F.col("own") >= LEAST_WORDS, F.transform(places, lambda i: key(0, i, without(i)))).otherwise(none)
+    keys = F.when(F.col("longer") == 0, F.concat(replaced, F.array(key(1, part)))).otherwise(F.transform(places, lambda i: key(2, without(i))))
+    return shared.select("at", F.explode(keys).alias("k")).select("at", "k.*")
 
 
 def near_lines(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """``at`` of each distinct line with a near copy at an earlier place."""
     def keys(kind: str, longer: int) -> DataFrame:
         rows = classes.filter(F.col("length") >= LEAST_WORDS - 1 + longer)
-        return rows.select("at", F.lit(longer).alias("longer"), F.posexplode(F.array(*(f"{kind}{k}" for k in range(SEGMENTS)))).alias("segment", "key"))
+        slots = F.posexplode(F.array(*(f"{kind}{k}" for k in range(SEGMENTS)))).alias("segment", "key")
+        return rows.select("id", slots).select("id", (F.col("segment") + longer * SEGMENTS).cast("tinyint").alias("slot"), "key")
 
+    # The index travels as short rows. Keys that several lines share grow with the corpus, so they aren't broadcast.
     index = keys("own", 0).union(keys("longer", 1))
-    met = index.groupBy("key").agg(F.min("at").alias("low"), F.max("at").alias("high")).filter("low < high").select("key")
-    close = staged(index.join(met, "key", "left_semi").select("at", "longer", "segment").distinct(), "close-lines")
+    met = index.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key").hint("merge")
+    close = index.join(met, "key", "left_semi").select("id", "slot").distinct()
+    close = staged(close.join(classes.select("id", "at").hint("merge"), "id").select(
+        "at", F.floor(F.col("slot") / SEGMENTS).cast("int").alias("longer"), (F.col("slot") % SEGMENTS).cast("int").alias("segment")), "close-lines")
     base = F.lit(1 << 32).cast("decimal(10,0)")
 
     def texts(places: DataFrame) -> DataFrame:
@@ -113,8 +122,7 @@ def near_lines(docs: DataFrame, classes: DataFrame) -> DataFrame:
         return found.dropDuplicates(["at"]).select("at", words_of("line").alias("words"))
 
     words = staged(texts(close.select("at").distinct()), "close-texts")
-    cut = close.join(words, "at").select("at", F.explode(one_word_keys(F.col("words"), F.col("segment"), F.col("longer"))).alias("k"))
-    cut = staged(cut.select("at", "k.*"), "word-keys")
+    cut = staged(one_word_keys(close.join(words, "at")), "word-keys")
     lows = {role: F.min(F.when(F.col("role") == role, F.col("at"))) for role in range(3)}
     firsts = cut.groupBy("key").agg(F.min("at").alias("low"), F.max("at").alias("high"), *(c.alias(f"low{r}") for r, c in lows.items())) \
         .filter("low < high")
@@ -138,7 +146,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             keys[f"{kind}{k}"] = F.xxhash64(F.lit(k), own, *around(F.col("words"), start, end))
     coded = split.select("at", "name", "name2", "length", *(c.alias(k) for k, c in keys.items()))
     classes = staged(coded.groupBy("name", "name2").agg(
-        F.min("at").alias("at"), F.count("*").alias("n"), F.min("length").alias("length"), *(F.min(k).alias(k) for k in keys)), "lines")
+        F.min("at").alias("at"), F.count("*").alias("n"), F.min("length").alias("length"), *(F.min(k).alias(k) for k in keys)).withColumn(
+            "id", F.monotonically_increasing_id()), "lines")
     near = near_lines(docs, classes).withColumn("near", F.lit(True))
     firsts = classes.select("name", "name2", F.col("at").alias("first"), "n").join(
         near.withColumnRenamed("at", "first"), "first", "left").filter("n > 1 or near")
