@@ -114,11 +114,10 @@ def near_lines(docs: DataFrame, classes: DataFrame) -> DataFrame:
     close = index.join(met, "key", "left_semi").select("id", "slot").distinct()
     close = staged(close.join(classes.select("id", "at").hint("merge"), "id").select(
         "at", F.floor(F.col("slot") / SEGMENTS).cast("int").alias("longer"), (F.col("slot") % SEGMENTS).cast("int").alias("segment")), "close-lines")
-    base = F.lit(1 << 32).cast("decimal(10,0)")
 
     def texts(places: DataFrame) -> DataFrame:
-        ids = places.select(F.floor(F.col("at") / base).cast("long").alias("doc_id")).distinct()
-        found = document_lines(docs.join(ids, "doc_id", "left_semi")).join(places, "at", "left_semi")
+        # The text moves once; the places grow with the corpus, so they aren't broadcast.
+        found = document_lines(docs).join(places.hint("merge"), "at", "left_semi")
         return found.dropDuplicates(["at"]).select("at", words_of("line").alias("words"))
 
     words = staged(texts(close.select("at").distinct()), "close-texts")
@@ -151,7 +150,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = near_lines(docs, classes).withColumn("near", F.lit(True))
     firsts = classes.select("name", "name2", F.col("at").alias("first"), "n").join(
         near.withColumnRenamed("at", "first"), "first", "left").filter("n > 1 or near")
-    gone = lines.select("at", *name).join(firsts, ["name", "name2"]).filter("near or at <> first")
+    gone = lines.select("at", *name).join(firsts.hint("merge"), ["name", "name2"]).filter("near or at <> first")
     base = F.lit(1 << 32).cast("decimal(10,0)")
     doc_id = F.floor(F.col("at") / base)
     return gone.select(doc_id.cast("long").alias("doc_id"), (F.col("at") - doc_id * base).cast("int").alias("no")).groupBy(
