@@ -4,7 +4,7 @@ Each statement reads the input tables as views under their own names and
 states what the query returns; tests compare the Spark job with it.
 """
 
-from salesflow.operators import ledger, profiles, reports
+from salesflow.operators import baskets, ledger, profiles, reports
 from salesflow.sources import landing, stored, uploads
 
 EXPECTED_SQL: dict[str, str] = {
@@ -25,6 +25,7 @@ EXPECTED_SQL: dict[str, str] = {
     "suspect_prices": reports.SUSPECT_PRICES_SQL,
     "customer_first_last_order": reports.CUSTOMER_FIRST_LAST_ORDER_SQL,
     "product_customer_reach": reports.PRODUCT_CUSTOMER_REACH_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "customer_revenue_share": reports.CUSTOMER_REVENUE_SHARE_SQL,
     "typed_order_table": stored.TYPED_ORDER_TABLE_SQL,
     "discover_landing_files": landing.DISCOVER_LANDING_FILES_SQL,

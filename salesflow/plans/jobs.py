@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.dates import file_date
-from salesflow.operators import approx, clean, history, ledger, merge, profiles, reconcile, reports, senders
+from salesflow.operators import approx, baskets, clean, history, ledger, merge, profiles, reconcile, reports, senders
 from salesflow.plans import ingest as ingest_plan, take_back
 from salesflow.plans.joins import broadcast_if_small, stage
 from salesflow.plans.partitioning import spread_scan
@@ -358,6 +358,10 @@ def approx_distinct_customers_by_month(spark, folder):
     return approx.approx_distinct_customers_by_month(_stored(spark, folder))
 
 
+def products_bought_together(spark, folder):
+    return baskets.products_bought_together(_stored(spark, folder))
+
+
 def approx_top_products_by_quantity(spark, folder):
     return approx.approx_top_products_by_quantity(_stored(spark, folder))
 
