@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 PATTERN = re.compile(
     r"(?P<email>[A-Za-z0-9][\w.+-]*@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>\b[0-9a-fA-F]{32,128}\b)"
+    r"|(?P<token>\b(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[0-9A-Za-z]{36}|AIza[\w-]{35})(?![\w-]))"
     r"|(?P<date>(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?:(?=[Tt]\d\d)|(?![\w/-])))"
     r"|(?P<address>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w))"
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b)"
@@ -34,6 +36,10 @@ PATTERN = re.compile(
 CARD = re.compile(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}|\d{4}(?:[ -]\d{3}){3}"
                   r"|\d(?:[ -]\d){12,18}")
 GROUP = re.compile(r"[^\W_]+")
+#: Country calling codes: those of one or two digits; all others have three.
+COUNTRY = re.compile(r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+#: What access tokens start with; it names the issuer and stays.
+ISSUER = re.compile(r"A[KS]IA|gh[a-z]_|AIza")
 
 
 def luhn_digit(body: str) -> int:
@@ -106,7 +112,8 @@ class Pseudonyms:
             body = f.spell(digits[:-1], self.DIGITS, kind)
             return refill(text, f"{body}{luhn_digit(body)}")
         if kind == "phone":
-            country = re.match(r"\+\d{1,3}(?=\D)", text)
+            # Only the digits after the country code change, so a number keeps its pseudonym however it is spaced.
+            country = COUNTRY.match(text)
             fixed = country[0] if country else text[:1] if text[0] == "+" else ""
             return fixed + f.spell(text[len(fixed):], self.DIGITS, kind) if 7 <= len(digits) <= 15 else None
         if kind == "social":
@@ -148,6 +155,10 @@ class Pseudonyms:
             return refill(text, f"{flat[:2]}{98 - iban_digits(body + flat[:2] + '00'):02}{body}")
         if kind == "secret":
             return f.spell(text.lower(), "0123456789abcdef", kind)
+        if kind == "token":
+            issuer = ISSUER.match(text)[0]
+            alphabet = self.DIGITS + string.ascii_uppercase + ("" if issuer.isupper() else string.ascii_lowercase)
+            return issuer + f.spell(text[len(issuer):], alphabet, kind)
         name, _, domain = text.partition("@")
         return f"{f.spell(name.lower(), self.LOWER_ALNUM, kind)}@{domain}"
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents with personal values replaced. The key comes from ``spark.salesflow.pseudonymKey``."""
-    key = spark.conf.get("spark.salesflow.pseudonymKey", "salesflow")
-    return pseudonyms.pseudonymise(table(spark, folder, "documents"), key.encode())
+    """All documents with personal values replaced, by the key in ``spark.salesflow.pseudonymKey``.
+
+    Without one, each call makes a key of its own and forgets it: values are linked within the result only.
+    """
+    key = spark.conf.get("spark.salesflow.pseudonymKey", None)
+    return pseudonyms.pseudonymise(table(spark, folder, "documents"), key.encode() if key else secrets.token_bytes(32))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -325,6 +325,27 @@ def test_values_are_found_beside_other_groups():
     assert names.replace("10 20 30 40 50 60 70 81")[0] == "10 20 30 40 50 60 70 81"
 
 
+def test_phone_numbers_are_linked_however_they_are_spaced():
+    # Invented numbers.
+    names = pseudonyms.Pseudonyms(b"key")
+    for code, forms in (("+1", ("+10175557713", "+1 017 555 7713", "+1-017-555-7713", "(017) 555-7713")),
+                        ("+358", ("+358401234567", "+358 40 123 4567")), ("+44", ("+442079460958", "+44 20 7946 0958"))):
+        new = [names.replace(f"call {form}.")[0][5:-1] for form in forms]
+        assert all(x.startswith(code) for x in new if x[0] == "+")
+        assert len({re.sub(r"\D", "", x.removeprefix(code)) for x in new}) == 1
+        assert [re.sub(r"\d", "9", x) for x in new] == [re.sub(r"\d", "9", x) for x in forms]
+
+
+def test_access_tokens_keep_their_format():
+    # Made-up tokens in the formats of three issuers.
+    names = pseudonyms.Pseudonyms(b"key")
+    for head, body in (("AKIA", "MADEUP0123456789"), ("ghp_", "madeUp" * 6), ("AIza", "made-up_" * 4 + "abc")):
+        new, kinds = names.replace(f"key={head}{body};")
+        assert kinds == {"token": 1} and new.startswith(f"key={head}") and body not in new
+        assert names.replace(new)[1] == kinds and len(new) == len(head + body) + 5
+        assert names.replace(f"{head}{body}x") == (f"{head}{body}x", {})
+
+
 def test_feistel_is_a_permutation():
     f = pseudonyms.Feistel(b"key")
     for bound in (1, 2, 10, 97, 1000):
