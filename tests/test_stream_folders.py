@@ -15,6 +15,7 @@ NAMES = ["shop/sales_data_2024-03-01.csv", "shop/sales_data_2024-03-02.csv"]
 # Made-up orders; the columns and rows that each stream gives for them.
 EXPECTED = {
     "ingest_landing_stream": (["order_id", "price"], {("a", 1), ("b", 4), ("c", 5)}),
+    "stream_land_uploads": (["value", "upload_id"], {("new", 2)}),
 }
 
 
