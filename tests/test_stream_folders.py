@@ -16,6 +16,7 @@ NAMES = ["shop/sales_data_2024-03-01.csv", "shop/sales_data_2024-03-02.csv"]
 EXPECTED = {
     "ingest_landing_stream": (["order_id", "price"], {("a", 1), ("b", 4), ("c", 5)}),
     "stream_land_uploads": (["value", "upload_id"], {("new", 2)}),
+    "stream_file_metrics": (["source_file", "rows_read", "missing_keys"], {(name, 2, 1) for name in NAMES}),
 }
 
 
