@@ -17,6 +17,7 @@ EXPECTED = {
     "ingest_landing_stream": (["order_id", "price"], {("a", 1), ("b", 4), ("c", 5)}),
     "stream_land_uploads": (["value", "upload_id"], {("new", 2)}),
     "stream_file_metrics": (["source_file", "rows_read", "missing_keys"], {(name, 2, 1) for name in NAMES}),
+    "stream_landing_volume": (["files", "lines"], {(2, 6)}),
 }
 
 
