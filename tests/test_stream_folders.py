@@ -18,6 +18,7 @@ EXPECTED = {
     "stream_land_uploads": (["value", "upload_id"], {("new", 2)}),
     "stream_file_metrics": (["source_file", "rows_read", "missing_keys"], {(name, 2, 1) for name in NAMES}),
     "stream_landing_volume": (["files", "lines"], {(2, 6)}),
+    "stream_partial_files": (["order_id", "price"], {("b", 4), ("c", 5)}),
 }
 
 
