@@ -19,6 +19,7 @@ EXPECTED = {
     "stream_file_metrics": (["source_file", "rows_read", "missing_keys"], {(name, 2, 1) for name in NAMES}),
     "stream_landing_volume": (["files", "lines"], {(2, 6)}),
     "stream_partial_files": (["order_id", "price"], {("b", 4), ("c", 5)}),
+    "stream_monthly_revenue": (["month", "total_revenue"], {("2024-02", 1), ("2024-03", 13)}),
 }
 
 
