@@ -20,6 +20,7 @@ EXPECTED = {
     "stream_landing_volume": (["files", "lines"], {(2, 6)}),
     "stream_partial_files": (["order_id", "price"], {("b", 4), ("c", 5)}),
     "stream_monthly_revenue": (["month", "total_revenue"], {("2024-02", 1), ("2024-03", 13)}),
+    "stream_reject_lines": (["source_file", "line_no", "reason"], {(name, 3, "missing_key") for name in NAMES}),
 }
 
 
