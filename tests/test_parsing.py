@@ -8,7 +8,7 @@ import brute_force as bf
 from conftest import lines_df
 
 from salesflow.operators import clean
-from salesflow.sources import dialects, lines
+from salesflow.sources import dialects, landing, lines
 from salesflow.tables import read_table
 
 AS_OF = dt.datetime(2025, 1, 1)
@@ -190,3 +190,11 @@ def test_stored_dates_and_months(spark):
         (None, "2024-01"),
         (None, None),
     ]
+
+
+def test_delivery_is_told_by_what_follows_the_last_slash(spark):
+    # Made-up paths, some with line breaks.
+    names = {"a.csv": True, "x/a.csv": True, "x//a.csv": True, "x.csv/a": False, "x.csv/": False, "_x/a.csv": True,
+             "x/_a.csv": False, "x/.a.csv": False, "x\n/_a.csv": False, "x/a.csv\n": False, "": False}
+    paths = spark.createDataFrame([(name,) for name in names], "path string")
+    assert dict(map(tuple, paths.select("path", landing.eligible_csv("path")).collect())) == names
