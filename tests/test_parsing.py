@@ -2,6 +2,7 @@ import contextlib
 import datetime as dt
 import io
 import os
+import re
 from decimal import Decimal
 
 import brute_force as bf
@@ -198,3 +199,16 @@ def test_delivery_is_told_by_what_follows_the_last_slash(spark):
              "x/_a.csv": False, "x/.a.csv": False, "x\n/_a.csv": False, "x/a.csv\n": False, "": False}
     paths = spark.createDataFrame([(name,) for name in names], "path string")
     assert dict(map(tuple, paths.select("path", landing.eligible_csv("path")).collect())) == names
+
+
+def test_cleaning_stays_small_enough_to_be_compiled(spark, capsys):
+    # The JVM interprets methods of more than 8000 bytes for every row.
+    df = lines_df(spark, {"f/a.csv": ["order_id,customer_id,product_id,quantity,price,order_date", "1,2,3,4,5,2024-01-01"]})
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        clean.clean_order_rows(lines.parse_order_lines(df), AS_OF).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
