@@ -23,6 +23,8 @@ WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
 #: Windows that can share an anchor, one bit each in a row's mask.
 SPAN = WINDOW_WORDS - ANCHOR_WORDS + 1
+#: Bits for the number of windows in a stretch; it travels in one number with the first window.
+COUNT_BITS = SPAN.bit_length()
 #: Paths a task remembers to settle copies at once. Only speed depends on it.
 REMEMBERED = 200_000
 FACTOR, MIXER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -97,20 +99,22 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
         known: dict[tuple, tuple] = {}
         for doc_id, text in rows:
             for anchor, start, count, windows in anchored_paths(text.encode().split()):
-                path, place = (anchor, windows), (doc_id, start)
+                path, place, stretch = (anchor, windows), (doc_id, start), (start << COUNT_BITS) + count
                 earlier = known.get(path)
                 if earlier is not None and earlier < place:
                     # A copy within the task needs no comparison elsewhere; it is dealt out by place.
-                    yield hash(place), doc_id, start, count, None
+                    yield hash(place), doc_id, stretch, None
                     continue
                 if len(known) >= REMEMBERED:
                     known.clear()
                 known[path] = place
-                yield anchor, doc_id, start, count, windows
+                yield anchor, doc_id, stretch, windows
 
     known = docs.select("doc_id", "text").dropna()
-    found = map_rows(known, paths, "anchor long, doc_id long, start int, count int, windows binary")
-    found = found.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
+    found = map_rows(known, paths, "anchor long, doc_id long, stretch long, windows binary")
+    found = found.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "stretch").select(
+        "anchor", "doc_id", F.shiftright("stretch", COUNT_BITS).cast("int").alias("start"),
+        F.col("stretch").bitwiseAND((1 << COUNT_BITS) - 1).cast("int").alias("count"), "windows")
     marked = found.mapInArrow(mark_repeats, "doc_id long, piece long")
     return marked.groupBy("doc_id").agg(F.collect_list("piece").alias("pieces"))
 
