@@ -35,5 +35,18 @@ def test_large_customers_count_without_pairs(spark, busiest):
     assert len(got) == len(set(got)) and set(got) == plain_lists(rows)
 
 
+@pytest.mark.parametrize("busiest", [None, 2])
+def test_pairs_are_counted_by_blocks_of_products_and_buckets_of_customers(spark, monkeypatch, busiest):
+    monkeypatch.setattr(baskets, "BLOCK", 30)
+    monkeypatch.setattr(baskets, "BUCKET", 200)
+    # Invented purchases: twenty customers buy most products, the others a few.
+    r = random.Random(7)
+    rows = [(f"big{c}", f"p{p}") for c in range(20) for p in range(100) if r.random() < 0.7]
+    rows += [(f"c{r.randrange(200)}", f"p{min(r.randrange(120), r.randrange(120))}") for _ in range(900)]
+    sales = spark.createDataFrame(rows, "customer_id string, product_id string")
+    got = [tuple(x) for x in baskets.products_bought_together(sales, busiest=busiest).collect()]
+    assert len(got) == len(set(got)) and set(got) == plain_lists(rows)
+
+
 def test_no_purchases(spark):
     assert baskets.products_bought_together(spark.createDataFrame([], "customer_id string, product_id string")).count() == 0
