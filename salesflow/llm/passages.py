@@ -41,7 +41,10 @@ def rolled(codes: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_paths(words: list[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
-    """(anchor, first window, number of windows, window hashes) for each stretch with one anchor."""
+    """(anchor, first window, number of windows, window hashes) for each stretch with one anchor.
+
+    An anchor is given by 32 bits of its hash. It only brings equal windows together, so unequal anchors may share them.
+    """
     from xxhash import xxh3_64_intdigest
 
     if len(words) < WINDOW_WORDS:
@@ -53,7 +56,7 @@ def anchored_paths(words: list[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     ends = np.r_[first[1:], len(windows)]
     packed = windows.tobytes()
-    for anchor, a, b in zip(anchors[at[first]].view(np.int64).tolist(), first.tolist(), ends.tolist()):
+    for anchor, a, b in zip(anchors[at[first]].astype(np.uint32).view(np.int32).tolist(), first.tolist(), ends.tolist()):
         yield anchor, a, b - a, packed[8 * a:8 * b]
 
 
@@ -103,7 +106,7 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
                 earlier = known.get(path)
                 if earlier is not None and earlier < place:
                     # A copy within the task needs no comparison elsewhere; it is dealt out by place.
-                    yield hash(place), doc_id, stretch, None
+                    yield hash(place) & 0x7FFFFFFF, doc_id, stretch, None
                     continue
                 if len(known) >= REMEMBERED:
                     known.clear()
@@ -111,7 +114,7 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
                 yield anchor, doc_id, stretch, windows
 
     known = docs.select("doc_id", "text").dropna()
-    found = map_rows(known, paths, "anchor long, doc_id long, stretch long, windows binary")
+    found = map_rows(known, paths, "anchor int, doc_id long, stretch long, windows binary")
     found = found.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "stretch").select(
         "anchor", "doc_id", F.shiftright("stretch", COUNT_BITS).cast("int").alias("start"),
         F.col("stretch").bitwiseAND((1 << COUNT_BITS) - 1).cast("int").alias("count"), "windows")

@@ -158,6 +158,11 @@ def plain_repeated_lines(by_id):
     return expected
 
 
+def test_anchors_travel_as_32_bits():
+    found = [anchor for anchor, *_ in passages.anchored_paths([b"word%d" % i for i in range(500)])]
+    assert len(set(found)) > 10 and all(-2 ** 31 <= anchor < 2 ** 31 for anchor in found)
+
+
 def test_repeated_lines_equal_brute_force(docs):
     expected = plain_repeated_lines(texts(docs))
     assert {r.doc_id: (r.n_lines, r.n_removed, r.removed) for r in lines.line_report(docs).collect()} == expected
