@@ -212,3 +212,12 @@ def test_cleaning_stays_small_enough_to_be_compiled(spark, capsys):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_lines_are_split_once_and_cleaned_by_compiled_code(spark):
+    df = lines_df(spark, {"f/a.csv": ["order_id,customer_id,product_id,order_date", "1,c,p,2024-05-06"]})
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        clean.clean_order_rows(lines.parse_order_lines(df), AS_OF).explain()
+    plan = out.getvalue()
+    assert "Generate" not in plan and plan.count("regexp_extract_all(") == 1
