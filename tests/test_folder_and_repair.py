@@ -168,3 +168,14 @@ def test_reject_samples_name_what_is_wrong(spark):
     assert got == {
         ("shop", "too_many_fields", "shop/a.csv", 2, "1,c,p,1,1,2024-01-01,more", HEADER, 6, 7, None),
         ("shop", "missing_key", "shop/a.csv", 3, "NA,,p", HEADER, 6, 3, ("order_id", "customer_id"))}
+
+
+def test_lines_of_a_folder_are_numbered_once(spark, scratch, capsys):
+    _write(scratch, {"a b+c.csv": ["order_id,note", "1,x", "2,y"]})
+    lines = source.folder_lines(spark, scratch)
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [
+        ("unassigned", "a b+c.csv", i, v) for i, v in enumerate(["order_id,note", "1,x", "2,y"], 1)]
+    capsys.readouterr()
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Window" not in plan and "Aggregate" not in plan
