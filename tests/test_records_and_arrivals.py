@@ -6,6 +6,7 @@ import random
 
 import brute_force as bf
 import pytest
+from conftest import lines_df
 from test_folder_and_repair import HEADER, _landed, _write
 
 from salesflow.plans import jobs
@@ -101,3 +102,13 @@ def test_files_in_pieces_load_like_whole_ones(spark, data_dir, scratch, monkeypa
         got = load()
     want = bf.dedup(bf.clean_rows(bf.parse_lines(_landed(spark, folder))[1], AS_OF))
     assert as_orders(got.collect()) == want
+
+
+def test_joined_records_are_stored(spark, capsys):
+    df = lines_df(spark, {"f/a.csv": ["order_id,note", '1,"x', 'y"', "2,z"]})
+    got = records.whole_records(df)
+    assert {(r.line_no, r.value) for r in got.collect()} == {(1, "order_id,note"), (2, '1,"x\ny"'), (4, "2,z")}
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Window" not in plan
